@@ -57,6 +57,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_n: bool = False) ->
     for i, (a, b) in enumerate(pairs):
         n = F.col(f"p{i}_n")
         r = pearson_from_moments(n, F.col(f"p{i}_cxy"), F.col(f"p{i}_vx"), F.col(f"p{i}_vy"))
+        if a == b:
+            r = F.when(r.isNotNull(), F.lit(1.0))
         fields = [F.lit(a).alias("var_a"), F.lit(b).alias("var_b")]
         if with_n:
             fields.append(n.cast("long").alias("n"))
