@@ -97,7 +97,8 @@ def box_summary(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     n_out = beyond.groupBy(*by).agg(F.count_if((F.col("__v") < F.col("whisker_low"))
                                                | (F.col("__v") > F.col("whisker_high"))).alias("n_outside"))
     out = out.join(n_out, by, "left") if by else out.crossJoin(n_out)
-    return out.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+    return out.select(*by, "n", "q1", "median", "q3", F.col("whisker_low").cast("double"),
+                      F.col("whisker_high").cast("double"),
                       F.coalesce("n_outside", F.lit(0)).cast("long").alias("n_outside"))
 
 

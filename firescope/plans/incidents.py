@@ -195,3 +195,16 @@ def run_incident_group_counts(spark, base_dir: str) -> DataFrame:
 def run_incident_null_audit(spark, base_dir: str) -> DataFrame:
     from firescope.plans.stages import raw
     return null_audit(raw(spark, base_dir, "incident_exports"))
+
+
+def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:
+    """Ingest the exports of ``base_dir`` as a file stream into the clean
+    table (resuming from its checkpoint), then read the table."""
+    from firescope.session import table_path
+    from firescope.streaming import incident_ingest
+
+    root = table_path(spark, "incident_stream", base_dir)
+    query = incident_ingest.start(spark, base_dir, f"{root}/table", f"{root}/checkpoint",
+                                  file_glob="incident_exports*.parquet")
+    query.awaitTermination()
+    return incident_ingest.clean_table(spark, f"{root}/table")
