@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from firescope.functions.dates import month_name
-from firescope.functions.numeric import round_half_even
 from firescope.operators.stats import (box_summary, correlation_matrix, histogram,
                                        median_abs_deviation_outliers)
 from firescope.plans.stages import raw, stage
@@ -28,7 +27,10 @@ def monthly_weather(lines: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFra
     return (daily.groupBy("file_name", F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(F.max("temperature_2m_max").alias("temperature_max"),
                  F.min("temperature_2m_min").alias("temperature_min"),
-                 round_half_even(F.avg("temperature_2m_mean"), 1).alias("temperature_mean"),
+                 # Averaged in decimal so a mean that is exactly a tie
+                 # rounds to even regardless of summation order.
+                 F.bround(F.avg(F.col("temperature_2m_mean").cast("decimal(20,6)")), 1)
+                 .cast("double").alias("temperature_mean"),
                  F.coalesce(F.sum("precipitation_sum"), F.lit(0.0)).alias("precipitation_sum"),
                  F.max("wind_speed_10m_max").alias("wind_speed_max"),
                  F.max("wind_gusts_10m_max").alias("wind_gusts_max")))
