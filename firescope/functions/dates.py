@@ -6,26 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 local date-times as the exports write them: a 'T' or a space between
-# date and time, optional fractional seconds, optional UTC offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# date and a valid clock time, optional fractional seconds, optional UTC offset.
+ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+                r"(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$")
 
 
 def iso_calendar_date(col: Column) -> Column:
     """The calendar date written in an ISO 8601 date-time string, or null when
-    the string is not a valid date-time (bad format, impossible day or time)."""
+    the string is not a valid date-time (bad format, impossible day or time).
+    The date is read as written, independent of the session time zone."""
     trimmed = F.trim(col)
-    day = F.regexp_extract(trimmed, ISO_DATETIME, 1)
-    clock = F.regexp_extract(trimmed, ISO_DATETIME, 2)
-    stamp = F.try_to_timestamp(F.concat_ws(" ", day, clock), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(trimmed.rlike(ISO_DATETIME) & stamp.isNotNull(),
-                  F.to_date(day, "yyyy-MM-dd"))
+    return F.when(trimmed.rlike(ISO_DATETIME),
+                  F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd"))
 
 
 def iso_date(col: Column) -> Column:
     """A strict ISO date 'yyyy-MM-dd', null when malformed."""
     trimmed = F.trim(col)
-    return F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_timestamp(trimmed, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def month_name(month: Column) -> Column:

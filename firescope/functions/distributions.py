@@ -62,15 +62,35 @@ def normal_quantile(p: float) -> Column:
 
 
 def t_quantile(p: float, dof: Column) -> Column:
-    """Student t quantile for upper probability 1 - p (p > 0.5): a
-    Cornish-Fisher start refined by three Newton steps on the exact tail."""
-    nu = dof.cast("double")
-    z = normal_quantile(p)
-    t = (z + (z ** 3 + z) / (4 * nu) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * nu ** 2)
-         + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * nu ** 3))
-    log_c = log_gamma((nu + 1) / 2.0) - log_gamma(nu / 2.0) - 0.5 * F.log(nu * math.pi)
+    """Student t quantile for upper probability 1 - p (p > 0.5) as one
+    expression; prefer :func:`with_t_quantile`, which keeps each refinement
+    step in its own projection."""
+    t = _t_start(p, dof.cast("double"))
     for _ in range(3):
-        upper = 0.5 * regularized_beta(nu / (nu + t * t), nu / 2.0, F.lit(0.5))
-        pdf = F.exp(log_c - (nu + 1) / 2.0 * F.log(1 + t * t / nu))
-        t = t + (upper - F.lit(1.0 - p)) / pdf
+        t = _newton_step(t, p, dof.cast("double"))
     return t
+
+
+def _t_start(p: float, nu: Column) -> Column:
+    """Cornish-Fisher expansion of the t quantile around the normal one."""
+    z = normal_quantile(p)
+    return (z + (z ** 3 + z) / (4 * nu) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * nu ** 2)
+            + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * nu ** 3))
+
+
+def _newton_step(t: Column, p: float, nu: Column) -> Column:
+    log_c = log_gamma((nu + 1) / 2.0) - log_gamma(nu / 2.0) - 0.5 * F.log(nu * math.pi)
+    upper = 0.5 * regularized_beta(nu / (nu + t * t), nu / 2.0, F.lit(0.5))
+    pdf = F.exp(log_c - (nu + 1) / 2.0 * F.log(1 + t * t / nu))
+    return t + (upper - F.lit(1.0 - p)) / pdf
+
+
+def with_t_quantile(df, p: float, dof_col: str, out: str, steps: int = 3):
+    """Add the Student t quantile for upper probability 1 - p: a
+    Cornish-Fisher start refined by Newton steps on the exact tail, each step
+    a separate projection so expressions are not duplicated."""
+    nu = F.col(dof_col).cast("double")
+    df = df.withColumn(out, _t_start(p, nu))
+    for _ in range(steps):
+        df = df.withColumn(out, _newton_step(F.col(out), p, nu))
+    return df

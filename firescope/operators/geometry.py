@@ -51,10 +51,10 @@ def multipolygon_area(polys: Column) -> Column:
     return F.aggregate(F.transform(polys, polygon_area), F.lit(0.0), lambda acc, a: acc + a)
 
 
-def polygon_centroid(rings: Column) -> Column:
-    """Area-weighted centroid of a polygon with holes, as struct<x,y>; null for
-    zero area.  Each ring's first moments are taken about the shell's first
-    vertex and signed so holes subtract."""
+def centroid_moments(rings: Column) -> Column:
+    """struct(a, mx, my, ox, oy): twice the net area and the first moments of
+    a polygon with holes, taken about its first vertex (ox, oy); holes
+    subtract whatever their orientation."""
     o = F.get(F.get(rings, 0), 0)
 
     def ring_terms(ring, ridx):
@@ -72,19 +72,42 @@ def polygon_centroid(rings: Column) -> Column:
 
         zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
         t = F.aggregate(_edge_indices(ring), zero, step)
-        sign = F.signum(t["a"]) * F.when(ridx == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((t["a"] * sign).alias("a"), (t["mx"] * sign).alias("mx"),
-                        (t["my"] * sign).alias("my"))
+        sign = F.when(ridx == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+        return F.struct(t["a"].alias("a"), t["mx"].alias("mx"), t["my"].alias("my"), sign.alias("s"))
+
+    def add(acc, t):
+        k = F.signum(t["a"]) * t["s"]
+        return F.struct((acc["a"] + t["a"] * k).alias("a"), (acc["mx"] + t["mx"] * k).alias("mx"),
+                        (acc["my"] + t["my"] * k).alias("my"))
 
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    tot = F.aggregate(F.transform(rings, ring_terms), zero,
-                      lambda acc, t: F.struct((acc["a"] + t["a"]).alias("a"),
-                                              (acc["mx"] + t["mx"]).alias("mx"),
-                                              (acc["my"] + t["my"]).alias("my")))
-    area2 = tot["a"]
+    tot = F.aggregate(F.transform(rings, ring_terms), zero, add)
+    return F.struct(tot.alias("t"), o["x"].alias("ox"), o["y"].alias("oy"))
+
+
+def centroid_from_moments(m: Column) -> Column:
+    """Centroid struct<x,y> from :func:`centroid_moments`; null for zero area."""
+    area2 = m["t"]["a"]
     return F.when(area2 != 0, F.struct(
-        (o["x"] + tot["mx"] / (3.0 * area2)).alias("x"),
-        (o["y"] + tot["my"] / (3.0 * area2)).alias("y")))
+        (m["ox"] + m["t"]["mx"] / (3.0 * area2)).alias("x"),
+        (m["oy"] + m["t"]["my"] / (3.0 * area2)).alias("y")))
+
+
+def with_centroid(df, rings_col: str, out: str, area_out: str | None = None):
+    """Add the area-weighted centroid (and optionally the net area) of a
+    polygon column.  The moments are computed once in their own projection."""
+    tmp = f"__{out}_moments"
+    df = df.withColumn(tmp, centroid_moments(F.col(rings_col)))
+    df = df.withColumn(out, centroid_from_moments(F.col(tmp)))
+    if area_out:
+        df = df.withColumn(area_out, F.col(tmp)["t"]["a"] / 2.0)
+    return df.drop(tmp)
+
+
+def polygon_centroid(rings: Column) -> Column:
+    """Area-weighted centroid of a polygon with holes (single expression; use
+    :func:`with_centroid` on wide inputs)."""
+    return centroid_from_moments(centroid_moments(rings))
 
 
 def ring_closed(ring: Column) -> Column:

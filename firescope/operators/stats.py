@@ -13,8 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firescope.functions.distributions import (chi2_upper_p, f_upper_p, t_quantile,
-                                               t_two_sided_p)
+from firescope.functions.distributions import (chi2_upper_p, f_upper_p, t_two_sided_p,
+                                               with_t_quantile)
 
 
 # ---------------------------------------------------------------- correlation
@@ -226,11 +226,11 @@ def simple_ols(df: DataFrame, y: str, x: str, const_name: str = "const",
     llf = -n / 2.0 * (F.lit(math.log(2 * math.pi)) + F.log(ssr / n) + 1.0)
     r2 = F.when(F.col("syy") > 0, 1.0 - ssr / F.col("syy"))
     f_stat = (F.col("syy") - ssr) / (ssr / dof)
-    tq = t_quantile(0.975, dof)
     model = s.select(
         "*", b0.alias("b0"), b1.alias("b1"), se0.alias("se0"), se1.alias("se1"),
-        r2.alias("r_squared"), f_stat.alias("f_stat"), llf.alias("llf"), tq.alias("tq"),
+        r2.alias("r_squared"), f_stat.alias("f_stat"), llf.alias("llf"),
         dof.alias("dof"))
+    model = with_t_quantile(model, 0.975, "dof", "tq")
     model = model.withColumn("f_p", f_upper_p(F.col("f_stat"), F.lit(1), F.col("dof"))) \
         .withColumn("pearson_r", F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
                                         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))

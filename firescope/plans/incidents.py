@@ -3,8 +3,8 @@
 The four dispatch exports overlap in time: the same incident (number and day)
 appears in several files, later copies may differ, and an incident number can
 recur on another day.  Consolidation keeps, per (incident number, day), the row
-from the earliest export and then the lowest line number, decided by a grouped
-``min_by`` (partial aggregation before the shuffle, no sort).  Rows whose
+from the earliest export and then the lowest line number, decided by a
+ranking window over one shuffle on the key.  Rows whose
 timestamp does not parse are set aside in a quarantine table.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from firescope.functions.dates import iso_calendar_date
 
@@ -112,11 +113,14 @@ def consolidate(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFram
     dated = (with_creation_date(exports)
              .where(F.col("creation_date").isNotNull())
              .withColumn("source_rank", source_rank(F.col("source_file"), order)))
-    payload = [c for c in dated.columns if c not in KEY]
-    best = (dated.groupBy(*KEY)
-            .agg(F.min_by(F.struct(*payload),
-                          F.struct("source_rank", "line_no")).alias("r")))
-    return best.select(*KEY, *[F.col("r")[c].alias(c) for c in payload])
+    return keep_first(dated, KEY, ["source_rank", "line_no"])
+
+
+def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row per key by ``order`` (which must break every tie).  One
+    shuffle on the key, then a per-key ranking inside each partition."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def clean_from_consolidated(kept: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
@@ -143,7 +147,10 @@ def clean_incidents(exports: DataFrame, order: list[str] = SOURCE_ORDER,
 def group_counts(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
     """Frequencies of every relabelled incident group with its English label,
     after parsing and deduplication only."""
-    kept = consolidate(exports, order)
+    return group_counts_of(consolidate(exports, order))
+
+
+def group_counts_of(kept: DataFrame) -> DataFrame:
     labelled = kept.select(replace_whole(F.col("description_groupe"), ALL_GROUP_LABELS)
                            .alias("description_groupe"))
     return (labelled.groupBy("description_groupe").count()
@@ -154,7 +161,11 @@ def group_counts(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFra
 
 def null_audit(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
     """Nulls per column of the consolidated incidents, before any filter."""
-    kept = consolidate(exports, order).select(*AUDIT_COLUMNS)
+    return null_audit_of(consolidate(exports, order))
+
+
+def null_audit_of(consolidated: DataFrame) -> DataFrame:
+    kept = consolidated.select(*AUDIT_COLUMNS)
     any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in AUDIT_COLUMNS])
     counts = kept.agg(
         *[F.count_if(F.col(c).isNull()).alias(c) for c in AUDIT_COLUMNS],
@@ -170,17 +181,24 @@ def null_audit(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame
 # ---------------------------------------------------------------------------
 # Runs over a folder of raw tables.
 
-def stored_clean_incidents(spark, base_dir: str) -> DataFrame:
-    """Clean incidents for ``base_dir``, written once and read back; the
-    quarantine of unparsable timestamps is written beside it."""
+def stored_consolidated(spark, base_dir: str) -> DataFrame:
+    """Deduplicated exports for ``base_dir`` (written once); the quarantine of
+    unparsable timestamps is written beside them."""
     from firescope.plans.stages import raw, stage
 
     def build():
         exports = raw(spark, base_dir, "incident_exports")
         stage(spark, "incident_quarantine", base_dir, lambda: quarantine(exports))
-        return clean_incidents(exports)
+        return consolidate(exports)
+
+    return stage(spark, "consolidated_incidents", base_dir, build)
 
-    return stage(spark, "clean_incidents", base_dir, build)
+
+def stored_clean_incidents(spark, base_dir: str) -> DataFrame:
+    """Clean incidents for ``base_dir``, written once and read back."""
+    from firescope.plans.stages import stage
+    return stage(spark, "clean_incidents", base_dir,
+                 lambda: clean_from_consolidated(stored_consolidated(spark, base_dir)))
 
 
 def run_clean_incidents(spark, base_dir: str) -> DataFrame:
@@ -188,13 +206,11 @@ def run_clean_incidents(spark, base_dir: str) -> DataFrame:
 
 
 def run_incident_group_counts(spark, base_dir: str) -> DataFrame:
-    from firescope.plans.stages import raw
-    return group_counts(raw(spark, base_dir, "incident_exports"))
+    return group_counts_of(stored_consolidated(spark, base_dir))
 
 
 def run_incident_null_audit(spark, base_dir: str) -> DataFrame:
-    from firescope.plans.stages import raw
-    return null_audit(raw(spark, base_dir, "incident_exports"))
+    return null_audit_of(stored_consolidated(spark, base_dir))
 
 
 def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from firescope.functions.geo import lonlat_to_mtm8
 from firescope.functions.text import lower_strings, strip_brackets
-from firescope.operators.geometry import (point_segment_distance, polygon_area, polygon_centroid,
-                                          reproject_rings)
+from firescope.operators.geometry import point_segment_distance, reproject_rings, with_centroid
 from firescope.operators.spatial_join import point_in_polygon_join
 from firescope.operators.stats import describe
 from firescope.plans.stages import raw, stage
@@ -93,7 +92,7 @@ def territory_buildings(full: DataFrame, territories: DataFrame, limits: DataFra
     """Per territory: parcel count, mean floors, dwellings, age and area, and
     the first non-null territory name, district and municipality in id order;
     an unassigned district is repaired from the municipal limits."""
-    pts = full.withColumn("__c", polygon_centroid(F.col("geometry_mtm8"))).where(F.col("__c").isNotNull()) \
+    pts = with_centroid(full, "geometry_mtm8", "__c").where(F.col("__c").isNotNull()) \
         .withColumn("__x", F.col("__c.x")).withColumn("__y", F.col("__c.y"))
     located = point_in_polygon_join(
         pts.select("uev_num", "flrs_agnd", "nbr_units", "bld_age", "bld_area", "dist_id", "muni_name",
@@ -177,12 +176,11 @@ def category_profile(units: DataFrame, max_distinct: int = 50) -> DataFrame:
 
 
 def centroids(units: DataFrame) -> DataFrame:
-    one = units.dropDuplicates(["id_uev"])
-    area = polygon_area(F.col("geometry"))
-    c = polygon_centroid(F.col("geometry"))
-    return one.select("id_uev", area.alias("area_m2"),
-                      F.when(area > 0, c["x"]).alias("centroid_x"),
-                      F.when(area > 0, c["y"]).alias("centroid_y"))
+    one = with_centroid(units.dropDuplicates(["id_uev"]).select("id_uev", "geometry"),
+                        "geometry", "c", area_out="area_m2")
+    return one.select("id_uev", "area_m2",
+                      F.when(F.col("area_m2") > 0, F.col("c.x")).alias("centroid_x"),
+                      F.when(F.col("area_m2") > 0, F.col("c.y")).alias("centroid_y"))
 
 
 def address_keys(full: DataFrame) -> DataFrame:

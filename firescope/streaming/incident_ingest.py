@@ -14,11 +14,10 @@ repeats input.  ``compact`` folds the log into a snapshot to keep reads short.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firescope.plans.incidents import (KEY, SOURCE_ORDER, clean_from_consolidated, consolidate,
-                                       quarantine)
+                                       keep_first, quarantine)
 from firescope.sources.tables import SCHEMAS
 
 
@@ -71,10 +70,7 @@ def _candidates(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def best_per_key(candidates: DataFrame) -> DataFrame:
-    payload = [c for c in candidates.columns if c not in KEY]
-    best = candidates.groupBy(*KEY).agg(
-        F.min_by(F.struct(*payload), F.struct("source_rank", "line_no")).alias("r"))
-    return best.select(*KEY, *[F.col("r")[c].alias(c) for c in payload])
+    return keep_first(candidates, KEY, ["source_rank", "line_no"])
 
 
 def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
