@@ -3,7 +3,6 @@ territory, and distances to the nearest station."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
