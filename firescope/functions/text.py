@@ -23,7 +23,7 @@ def strip_brackets(col: Column) -> Column:
     return F.regexp_replace(col, r"\([^)]*?\)", "")
 
 
-def lower_strings(df: DataFrame) -> DataFrame:
-    """Lower-case every string column."""
+def lower_strings(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lower-case every string column except those in ``keep``."""
     return df.withColumns({f.name: F.lower(F.col(f.name)) for f in df.schema.fields
-                           if isinstance(f.dataType, T.StringType)})
+                           if isinstance(f.dataType, T.StringType) and f.name not in keep})

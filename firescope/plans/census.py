@@ -90,7 +90,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
     """Narrowest type (bigint, double, string), width and count of the
     non-empty values of each report column."""
     v = F.col("value")
-    nonempty = cells.where(v.isNotNull() & (v != ""))
+    nonempty = cells.where(v.isNotNull() & (v != "") & F.col("column_name").isNotNull())
     is_int = v.rlike(r"^[+-]?\d+$") & v.try_cast("long").isNotNull()
     is_num = v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & v.try_cast("double").isNotNull()
     agg = nonempty.groupBy("file_name", "column_name").agg(

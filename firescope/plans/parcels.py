@@ -49,7 +49,7 @@ def _id_number(col):
 
 def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int = AS_OF_YEAR,
                        valid_years: tuple[int, int] = VALID_YEARS) -> DataFrame:
-    """Clean parcels with the contract columns plus ``civique_fi``,
+    """Clean parcels with the published columns plus the raw ``civique_fi``,
     ``uev_num`` and the original MTM8 polygon ``geometry_mtm8``."""
     rows = units.distinct().na.drop(subset=["nom_rue", "civique_de", "civique_fi"])
     rows = rows.withColumn("str_name", strip_brackets(F.col("nom_rue")))
@@ -80,7 +80,7 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
            .withColumn("geometry", reproject_rings(F.col("geometry")))
            .withColumn("uev_num", _id_number(F.col("uev_id"))))
     out = out.select(*CLEAN_COLUMNS, "civique_fi", "uev_num", "geometry_mtm8")
-    return lower_strings(out)
+    return lower_strings(out, keep=("civique_fi",))
 
 
 def clean_parcels(units: DataFrame, use_codes: DataFrame) -> DataFrame:
