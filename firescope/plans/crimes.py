@@ -199,3 +199,22 @@ def run_crime_cell_correlation_matrix(spark, base_dir: str) -> DataFrame:
 
 def run_grid_risk_score(spark, base_dir: str) -> DataFrame:
     return grid_risk(stored_cell_variables(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect): date coverage and location completeness per
+# crime category.
+CRIME_COVERAGE_SQL = """
+SELECT categorie, min(date) AS first_date, max(date) AS last_date, count(*) AS n,
+  count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL) AS n_unlocated
+FROM crime_reports GROUP BY categorie
+"""
+
+# Reference SQL: category counts of located crimes before 2025 against the 5th
+# percentile of those counts.
+RARE_CRIME_CATEGORIES_SQL = """
+WITH c AS (
+  SELECT categorie, count(*) AS n FROM crime_reports
+  WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND year(date) < 2025 GROUP BY categorie
+), t AS (SELECT quantile_cont(n, 0.05) AS threshold FROM c)
+SELECT categorie, n, threshold, n < threshold AS rare FROM c, t
+"""

@@ -224,3 +224,54 @@ def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:
                                   file_glob="incident_exports*.parquet")
     query.awaitTermination()
     return incident_ingest.clean_table(spark, f"{root}/table")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after the raw tables)
+# stating the clean incident table, used to cross-check the job.
+CLEAN_INCIDENTS_SQL = r"""
+WITH dated AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(creation_date_time),
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
+    CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
+      WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank
+  FROM incident_exports
+), kept AS (
+  SELECT * FROM dated WHERE creation_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_nbr, creation_date ORDER BY source_rank, line_no) = 1
+), relabelled AS (
+  SELECT incident_nbr, creation_date, incident_type_desc,
+    CASE description_groupe WHEN 'INCENDIE' THEN 'Incendies de bâtiments'
+      WHEN 'AUTREFEU' THEN 'Autres incendies' ELSE description_groupe END AS description_groupe,
+    caserne, nom_ville, nom_arrond, division, latitude, longitude, nombre_unites
+  FROM kept
+)
+SELECT incident_nbr, creation_date, incident_type_desc, description_groupe, caserne,
+  CASE nom_ville WHEN 'Côte aux Pins' THEN 'Côte-aux-Pins' WHEN 'St-Ours-du-Lac' THEN 'Saint-Ours-du-Lac'
+    ELSE nom_ville END AS nom_ville,
+  CASE nom_arrond WHEN 'St-Rémi' THEN 'Saint-Rémi' WHEN 'Bois Franc / Lac Doré' THEN 'Bois-Franc / Lac-Doré'
+    WHEN 'Le Havre-Ouest' THEN 'Havre-Ouest' ELSE nom_arrond END AS nom_arrond,
+  division, latitude, longitude, nombre_unites,
+  CASE description_groupe WHEN 'Incendies de bâtiments' THEN 'Building fire'
+    WHEN 'Autres incendies' THEN 'Other fires' END AS desc_group_english
+FROM relabelled
+WHERE incident_type_desc IS NOT NULL AND description_groupe IS NOT NULL AND caserne IS NOT NULL
+  AND nom_ville IS NOT NULL AND nom_arrond IS NOT NULL AND division IS NOT NULL AND latitude IS NOT NULL
+  AND longitude IS NOT NULL AND nombre_unites IS NOT NULL
+  AND description_groupe IN ('Incendies de bâtiments', 'Autres incendies')
+  AND year(creation_date) < 2025
+"""
+
+# Reference SQL for the frequencies of units-dispatched bins of width 14.9.
+UNITS_FIXED_BINS_SQL = (
+    "WITH clean AS (" + CLEAN_INCIDENTS_SQL + ") "
+    "SELECT desc_group_english, CAST(floor(nombre_unites / 14.9) AS INTEGER) AS bin_index, "
+    "floor(nombre_unites / 14.9) * 14.9 AS bin_start, count(*) AS n FROM clean GROUP BY 1, 2, 3")
+
+# Reference SQL for the mean number of fires per year by month and category.
+FIRES_PER_YEAR_BY_MONTH_SQL = (
+    "WITH clean AS (" + CLEAN_INCIDENTS_SQL + ") "
+    "SELECT desc_group_english, CAST(month(creation_date) AS INTEGER) AS month, count(*) AS n, "
+    "count(DISTINCT year(creation_date)) AS years, count(*) / count(DISTINCT year(creation_date)) AS mean_per_year "
+    "FROM clean GROUP BY 1, 2")
