@@ -4,7 +4,8 @@ Alternates the large-star and small-star steps of Kiveris et al. (2014,
 "Connected Components in MapReduce and Beyond"): each step is a grouped min and
 a join, and the edge set converges to stars around each component's smallest
 node in O(log^2 n) rounds.  Node ids may be any orderable type (numbers,
-structs).  Each round's edges are checkpointed to the shared folder.
+structs).  Each round's edges are checkpointed to the shared folder, which
+also keeps the plan from growing with the rounds.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     if checkpoint:
         e = e.checkpoint()
     for _ in range(max_rounds):
+        # Each round references the previous edges several times, so the
+        # plan would double per round without cutting the lineage.
         e = _small_star(_large_star(e))
         if checkpoint:
             e = e.checkpoint()

@@ -149,15 +149,24 @@ def age_outliers(parcels: DataFrame) -> DataFrame:
 
 
 def null_overlap(units: DataFrame) -> DataFrame:
-    """For each ordered pair of columns, rows where both are null; one
-    aggregation pass with a conditional count per pair."""
+    """For each ordered pair of columns, rows where both are null.  Each row
+    emits the pairs among its own null columns (few per row), counted with
+    partial aggregation; pairs that never occur are listed with 0."""
     cols = units.columns
-    aggs = [F.count_if(F.col(a).isNull() & F.col(b).isNull()).alias(f"{i}_{j}")
-            for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    stats = units.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{i}_{j}").alias("both_null"))
-            for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return stats.select(F.inline(F.array(*rows)))
+    nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(i)) for i, c in enumerate(cols)]),
+                     lambda x: x.isNotNull())
+    pairs = F.flatten(F.transform(nulls, lambda a: F.transform(nulls, lambda b: F.struct(
+        a.alias("a"), b.alias("b")))))
+    counts = (units.select(F.explode(pairs).alias("p"))
+              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+              .agg(F.count(F.lit(1)).alias("both_null")))
+    names = F.array(*[F.lit(c) for c in cols])
+    frame = units.sparkSession.range(len(cols)).select(
+        F.col("id").cast("int").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("b"))
+    out = frame.join(counts, ["a", "b"], "left")
+    return out.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
+                      F.element_at(names, F.col("b") + 1).alias("col_b"),
+                      F.coalesce("both_null", F.lit(0)).cast("long").alias("both_null"))
 
 
 def category_profile(units: DataFrame, max_distinct: int = 50) -> DataFrame:

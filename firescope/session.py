@@ -18,11 +18,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "firescope",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.  The
+    driver memory applies when this call starts the JVM (local runs)."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
