@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firescope.functions.distributions import (chi2_upper_p, f_upper_p, t_two_sided_p,
                                                with_t_quantile)
+from firescope.operators.scalars import with_scalars
 
 
 # ---------------------------------------------------------------- correlation
@@ -88,15 +89,15 @@ def box_summary(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     if by:
         joined = vals.select(*by, v.alias("__v")).join(q.select(*by, "__lo", "__hi"), by)
     else:
-        joined = vals.select(v.alias("__v")).crossJoin(F.broadcast(q.select("__lo", "__hi")))
+        joined = with_scalars(vals.select(v.alias("__v")), q.select("__lo", "__hi"))
     w = joined.groupBy(*by).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("whisker_low"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("whisker_high"))
-    out = q.join(w, by, "left") if by else q.crossJoin(w)
-    beyond = joined.join(w, by, "left") if by else joined.crossJoin(w)
+    out = q.join(w, by, "left") if by else with_scalars(q, w)
+    beyond = joined.join(w, by, "left") if by else with_scalars(joined, w)
     n_out = beyond.groupBy(*by).agg(F.count_if((F.col("__v") < F.col("whisker_low"))
                                                | (F.col("__v") > F.col("whisker_high"))).alias("n_outside"))
-    out = out.join(n_out, by, "left") if by else out.crossJoin(n_out)
+    out = out.join(n_out, by, "left") if by else with_scalars(out, n_out)
     return out.select(*by, "n", "q1", "median", "q3", F.col("whisker_low").cast("double"),
                       F.col("whisker_high").cast("double"),
                       F.coalesce("n_outside", F.lit(0)).cast("long").alias("n_outside"))
@@ -133,7 +134,7 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
     vals = df.where(v.isNotNull()).select(*by, v.cast("double").alias("__v"))
     rng = vals.groupBy(*by).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    keyed = vals.join(F.broadcast(rng), by) if by else vals.crossJoin(F.broadcast(rng))
+    keyed = vals.join(F.broadcast(rng), by) if by else with_scalars(vals, rng)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("__v") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
     counts = keyed.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
@@ -148,10 +149,13 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
                       F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def gaussian_kde(df: DataFrame, value: str, points: int = 200) -> DataFrame:
+def gaussian_kde(df: DataFrame, value: str, points: int = 200, reach: float = 10.0) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced grid points from min
     to max, bandwidth s * n^(-1/5).  Equal values are collapsed to weights
-    first; the grid is a small broadcast table.  Empty when s = 0 or n < 2."""
+    first; each value then feeds only the grid points within ``reach``
+    bandwidths (the kernel beyond is below 1e-21 of its peak), so the work is
+    a bounded fan-out per value rather than values x grid.  Empty when s = 0
+    or n < 2."""
     v = F.col(value).cast("double")
     vals = df.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count(F.lit(1)).alias("w"))
     stats = vals.agg(F.sum("w").alias("n"),
@@ -160,17 +164,23 @@ def gaussian_kde(df: DataFrame, value: str, points: int = 200) -> DataFrame:
                      F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"))
     stats = stats.withColumn("s", F.sqrt(F.greatest(
         (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")) / (F.col("n") - 1), F.lit(0.0))))
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
-    grid = stats.select("n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-                        "lo", "hi").withColumn(
-        "value", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / F.lit(float(points - 1)))
-    pairs = vals.crossJoin(F.broadcast(grid.select("point", "value", "n", "h")))
-    z = (F.col("value") - F.col("x")) / F.col("h")
-    dens = pairs.groupBy("point", "value", "n", "h").agg(
-        F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
-    return dens.select("point", "value",
-                       (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
+    stats = (stats.where((F.col("n") >= 2) & (F.col("s") > 0))
+             .withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
+             .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
+             .select("n", "h", "lo", "step"))
+    keyed = with_scalars(vals, stats)
+    first = F.greatest(F.ceil((F.col("x") - reach * F.col("h") - F.col("lo")) / F.col("step")), F.lit(0))
+    last = F.least(F.floor((F.col("x") + reach * F.col("h") - F.col("lo")) / F.col("step")), F.lit(points - 1))
+    spread = keyed.where(first <= last).withColumn(
+        "point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    z = (F.col("lo") + F.col("point") * F.col("step") - F.col("x")) / F.col("h")
+    contrib = spread.groupBy("point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
+    grid = stats.select("n", "h", "lo", "step",
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    out = grid.join(contrib, "point", "left")
+    return out.select("point", (F.col("lo") + F.col("point") * F.col("step")).alias("value"),
+                      (F.coalesce(F.col("k"), F.lit(0.0))
+                       / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
 
 
 # ---------------------------------------------------------------- tests

@@ -13,6 +13,7 @@ from firescope.plans.incidents import stored_clean_incidents
 from firescope.plans.risk import min_max_scale
 from firescope.plans.stages import raw, stage
 from firescope.sources.grid import cell_bounds, grid_cells
+from firescope.operators.scalars import with_scalars
 
 CUTOFF_YEAR = 2025
 EPS_DEG = 0.005
@@ -43,7 +44,7 @@ def located_crimes(crimes: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFra
 def category_rarity(located: DataFrame, q: float = RARE_QUANTILE) -> DataFrame:
     counts = located.groupBy("categorie").agg(F.count(F.lit(1)).alias("n"))
     thr = counts.agg(F.percentile("n", q).alias("threshold"))
-    return (counts.crossJoin(F.broadcast(thr))
+    return (with_scalars(counts, thr)
             .withColumn("rare", F.col("n") < F.col("threshold")))
 
 

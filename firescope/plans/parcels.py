@@ -13,6 +13,7 @@ from firescope.operators.geometry import point_segment_distance, reproject_rings
 from firescope.operators.spatial_join import point_in_polygon_join
 from firescope.operators.stats import describe
 from firescope.plans.stages import raw, stage
+from firescope.operators.scalars import with_scalars
 
 AS_OF_YEAR = 2025
 VALID_YEARS = (1678, 2262)
@@ -125,7 +126,7 @@ def age_band_counts(parcels: DataFrame) -> DataFrame:
     frame = parcels.sparkSession.createDataFrame([(label,) for _, label in COARSE_AGE_BANDS], "age_band string")
     out = frame.join(counts, "age_band", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     total = out.agg(F.sum("n").alias("__t"))
-    return out.crossJoin(total).select(
+    return with_scalars(out, total).select(
         "age_band", "n", F.when(F.col("__t") > 0, F.col("n") / F.col("__t")).otherwise(F.lit(0.0)).alias("share"))
 
 
@@ -144,7 +145,7 @@ def age_outliers(parcels: DataFrame) -> DataFrame:
     q = parcels.agg(F.percentile("bld_age", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
     q = q.select((F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("low"),
                  (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("high"))
-    return (parcels.select("uev_id", "bld_age").crossJoin(F.broadcast(q))
+    return (with_scalars(parcels.select("uev_id", "bld_age"), q)
             .where((F.col("bld_age") < F.col("low")) | (F.col("bld_age") > F.col("high"))))
 
 

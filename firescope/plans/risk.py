@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from firescope.functions.numeric import round_half_even, safe_ln
+from firescope.operators.scalars import with_scalars
 
 
 def station_month_panel(clean: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def min_max_scale(df: DataFrame, col: str, out: str, scale: float = 100.0,
     """(v - min) / (max - min) * scale over the whole table, 0 when max = min.
     With ``as_int`` the result is rounded half-to-even to an integer."""
     stats = df.agg(F.min(col).alias("__lo"), F.max(col).alias("__hi"))
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = with_scalars(df, stats)
     span = F.col("__hi") - F.col("__lo")
     raw = F.when(F.col(col).isNull(), F.lit(None)).when(span > 0, (F.col(col) - F.col("__lo")) / span * F.lit(scale)).otherwise(F.lit(0.0))
     value = round_half_even(raw).cast("int") if as_int else raw

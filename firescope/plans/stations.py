@@ -13,6 +13,7 @@ from firescope.operators.stats import box_summary, pooled_t_test, simple_ols
 from firescope.plans.crimes import points_in_cells, stored_grid
 from firescope.plans.incidents import stored_clean_incidents
 from firescope.plans.stages import raw, stage
+from firescope.operators.scalars import with_scalars
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def diff_in_diff(groups: DataFrame, fires_cells: DataFrame, clean: DataFrame) ->
     cell means give the coefficients, the pooled within-cell variance the
     errors (n - 4 degrees)."""
     median_year = clean.agg(F.median(F.year("creation_date")).alias("my"))
-    rows = (fires_cells.join(F.broadcast(groups), "cell_id").crossJoin(F.broadcast(median_year))
+    rows = (with_scalars(fires_cells.join(F.broadcast(groups), "cell_id"), median_year)
             .withColumn("post", (F.year("creation_date") > F.col("my")).cast("int")))
     y = F.col("nombre_unites")
 
@@ -144,7 +145,7 @@ def after_opening(in_cells_st: DataFrame, clean: DataFrame, cells: DataFrame) ->
     means = flagged.agg(F.count_if(F.col("post") == 0).alias("n0"), F.count_if(F.col("post") == 1).alias("n1"),
                         F.avg(F.when(F.col("post") == 0, F.col("nombre_unites"))).alias("mean_units_0"),
                         F.avg(F.when(F.col("post") == 1, F.col("nombre_unites"))).alias("mean_units_1"))
-    return model.crossJoin(means)
+    return with_scalars(model, means)
 
 
 # ---------------------------------------------------------------------------
