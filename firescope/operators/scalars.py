@@ -1,8 +1,10 @@
 """Attaching table-wide statistics to every row.
 
-A statistic such as a min, max, median or total is a one-row aggregate (no
-grouping keys).  It is broadcast and joined on a constant key, so the plan is a
-hash join against a single row rather than a nested loop.
+A statistic such as a min, max, median or total is an aggregate without
+grouping keys, so it is exactly one row.  It is broadcast and attached to every
+row (Spark plans a broadcast nested-loop join against that single row): the
+cost is one comparison per row and nothing is shuffled, unlike an
+unpartitioned window, which would pull the whole table into one task.
 """
 
 from __future__ import annotations
@@ -14,7 +16,4 @@ from pyspark.sql import functions as F
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of ``one_row`` (an aggregate without grouping
     keys, hence exactly one row) added to every row."""
-    key = "__scalar_key"
-    return (df.withColumn(key, F.lit(0))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
-            .drop(key))
+    return df.crossJoin(F.broadcast(one_row))
