@@ -51,7 +51,9 @@ def build_tile_index(polygons: DataFrame, attrs: list[str], tile: float,
     candidate polygons, each holding its attributes, bounding box and the edges
     (grouped by part and ring) that span the tile's band."""
     pid = "__pid"
-    polys = polygons.withColumn(pid, F.monotonically_increasing_id())
+    # A content hash, so every branch of the plan (and any recomputation after
+    # a lost task) assigns the same id; polygon rows are expected distinct.
+    polys = polygons.withColumn(pid, F.xxhash64(F.struct(*attrs), F.col(geom_col)))
     edges = _edges(polys, pid, geom_col, multipart)
     t = F.lit(float(tile))
     banded = edges.withColumn(
@@ -134,6 +136,9 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, x: str, y: str
     """
     if index is None:
         index = build_tile_index(polygons, attrs, tile, geom_col, multipart)
+    # The index is measured before deciding to broadcast it; keep it cached so
+    # the measurement and the join share one computation.
+    index = index.persist()
     index_side = F.broadcast(index) if index_edge_count(index) <= BROADCAST_EDGE_LIMIT else index
     t = F.lit(float(tile))
     keyed = (points
