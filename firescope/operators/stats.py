@@ -47,25 +47,29 @@ def pearson_p(r: Column, n: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], with_n: bool = False) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` on pairwise complete rows,
-    in one aggregation pass.  Long form: var_a, var_b, [n,] r."""
+    """Pearson r for every ordered pair of ``cols`` on pairwise complete rows.
+    Long form: var_a, var_b, [n,] r.
+
+    Each row emits one (pair, x, y) entry per pair where both values exist;
+    a grouped aggregate over the pair index then combines map-side, so only
+    one row per pair and partition is shuffled."""
     pairs = [(a, b) for a in cols for b in cols]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += moment_aggs(F.col(a), F.col(b), prefix=f"p{i}_")
-    stats = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n = F.col(f"p{i}_n")
-        r = pearson_from_moments(n, F.col(f"p{i}_cxy"), F.col(f"p{i}_vx"), F.col(f"p{i}_vy"))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        fields = [F.lit(a).alias("var_a"), F.lit(b).alias("var_b")]
-        if with_n:
-            fields.append(n.cast("long").alias("n"))
-        fields.append(r.alias("r"))
-        rows.append(F.struct(*fields))
-    return stats.select(F.inline(F.array(*rows)))
+    entries = F.array(*[F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(
+        F.lit(i).alias("i"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+        for i, (a, b) in enumerate(pairs)])
+    long = df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    stats = long.groupBy(F.col("e.i").alias("i")).agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("e.x", "e.y").alias("cxy"),
+        F.var_pop("e.x").alias("vx"), F.var_pop("e.y").alias("vy"))
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, var_a string, var_b string")
+    out = names.join(stats, "i", "left")
+    r = pearson_from_moments(F.coalesce(F.col("n"), F.lit(0)), F.col("cxy"), F.col("vx"), F.col("vy"))
+    r = F.when(F.col("var_a") == F.col("var_b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    fields = ["var_a", "var_b"]
+    if with_n:
+        fields.append(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    return out.select(*fields, r.alias("r"))
 
 
 # ---------------------------------------------------------------- quantiles
