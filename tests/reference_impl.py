@@ -85,7 +85,7 @@ def dbscan(points: np.ndarray, weights: np.ndarray, eps: float, min_samples: int
     """Brute-force weighted DBSCAN: (is_core, label index or -1)."""
     n = len(points)
     d2 = ((points[:, None, :] - points[None, :, :]) ** 2).sum(-1)
-    near = d2 <= eps * eps
+    near = np.sqrt(d2) <= eps
     counts = (near * weights[None, :]).sum(1)
     core = counts >= min_samples
     parent = list(range(n))
