@@ -56,11 +56,20 @@ def station_risk(clean: DataFrame, station_areas: DataFrame) -> DataFrame:
                          "log_fire_count_sq_km", "severity_risk", "frequency_risk")
 
 
-def combined_risk(risk: DataFrame) -> DataFrame:
-    """Overall risk: mean of the two scores, rounded half-to-even."""
-    return risk.select("year", "month", "caserne", "severity_risk", "frequency_risk",
-                       round_half_even((F.col("severity_risk") + F.col("frequency_risk")) / 2.0)
-                       .cast("int").alias("overall_risk"))
+def combined_risk(risk: DataFrame, method: str = "mean") -> DataFrame:
+    """Overall risk per station-month.
+
+    ``mean``: the mean of the two scores, rounded half-to-even.
+    ``log_product``: ln(frequency x severity + 1) min-max scaled to 0-100.
+    """
+    base = risk.select("year", "month", "caserne", "severity_risk", "frequency_risk")
+    if method == "mean":
+        return base.withColumn("overall_risk", round_half_even(
+            (F.col("severity_risk") + F.col("frequency_risk")) / 2.0).cast("int"))
+    if method == "log_product":
+        logged = base.withColumn("__lp", F.log(F.col("severity_risk") * F.col("frequency_risk") + 1.0))
+        return min_max_scale(logged, "__lp", "overall_risk").drop("__lp")
+    raise ValueError(f"unknown method {method!r}")
 
 
 def top_risk_months(combined: DataFrame, n: int = 20) -> DataFrame:
