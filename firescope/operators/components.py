@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firescope.session import shared_root
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -39,6 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """``nodes`` has column ``id``; ``edges`` columns ``u``, ``v``.  Returns
     (id, component) with component = the smallest id of the component;
     isolated nodes are their own component."""
+    if checkpoint:
+        shared_root(edges.sparkSession)
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     if checkpoint:

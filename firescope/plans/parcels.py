@@ -13,6 +13,7 @@ from firescope.operators.geometry import point_segment_distance, reproject_rings
 from firescope.operators.spatial_join import point_in_polygon_join
 from firescope.operators.stats import describe
 from firescope.plans.stages import raw, stage
+from firescope.session import shared_root
 from firescope.operators.scalars import with_scalars
 
 AS_OF_YEAR = 2025
@@ -213,6 +214,7 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
     in the tiles around the polygon's first vertex (widening until one is
     found); then only stations in tiles within U of the polygon's bounding box
     are measured exactly (0 inside or on the polygon, else to the edges)."""
+    shared_root(full.sparkSession)
     sx, sy = lonlat_to_mtm8(F.col("longitude"), F.col("latitude"))
     st = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
           .select(sx.alias("sx"), sy.alias("sy")))
