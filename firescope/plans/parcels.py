@@ -13,7 +13,7 @@ from firescope.operators.geometry import point_segment_distance, reproject_rings
 from firescope.operators.spatial_join import point_in_polygon_join
 from firescope.operators.stats import describe
 from firescope.plans.stages import raw, stage
-from firescope.session import shared_root
+from firescope.session import durable, shared_root
 from firescope.operators.scalars import with_scalars
 
 AS_OF_YEAR = 2025
@@ -239,9 +239,9 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
         best = (probe.join(st_keyed, ["ti", "tj"])
                 .groupBy("uev_id").agg(F.min(F.sqrt((F.col("vx") - F.col("sx")) ** 2
                                                     + (F.col("vy") - F.col("sy")) ** 2)).alias("u")))
-        best = best.checkpoint()
+        best = durable(best)
         bounds.append(best)
-        open_p = open_p.join(best, "uev_id", "left_anti").checkpoint()
+        open_p = durable(open_p.join(best, "uev_id", "left_anti"))
         if open_p.isEmpty():
             break
     upper = bounds[0]

@@ -78,3 +78,14 @@ def store(df: DataFrame, spark: SparkSession, name: str, *inputs: str,
     writer.parquet(path)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (cutting its lineage) while
+    computing it only once: it is cached for the checkpoint write, then
+    released."""
+    shared_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
