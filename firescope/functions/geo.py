@@ -181,3 +181,10 @@ def compass_label(bearing: Column) -> Column:
     """Eight-point compass label of a bearing in degrees."""
     idx = F.pmod(F.floor((bearing + F.lit(22.5)) / F.lit(45.0)), F.lit(8)).cast("int")
     return F.element_at(F.array(*[F.lit(p) for p in COMPASS_POINTS]), idx + 1)
+
+
+def point_from_geojson(col: Column) -> Column:
+    """struct<x,y> from a GeoJSON position text '[longitude, latitude]'
+    (or a Point geometry's coordinates); null when it does not parse."""
+    arr = F.from_json(col, "array<double>")
+    return F.when(F.size(arr) >= 2, F.struct(F.get(arr, 0).alias("x"), F.get(arr, 1).alias("y")))

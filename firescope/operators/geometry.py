@@ -186,3 +186,10 @@ def point_segment_distance(p, a, b) -> Column:
         ((p["x"] - a["x"]) * dx + (p["y"] - a["y"]) * dy) / len2, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
     qx, qy = a["x"] + t * dx, a["y"] + t * dy
     return F.sqrt((p["x"] - qx) ** 2 + (p["y"] - qy) ** 2)
+
+
+def collect_geometry(df, keys: list[str], geom_col: str = "geometry", out: str = "geometry"):
+    """Gather each group's polygons (multipolygon column) into one
+    multipolygon, duplicates removed and parts in a stable order.  A group
+    holds one entry per shape, so its size is bounded by the layer's shapes."""
+    return df.groupBy(*keys).agg(F.flatten(F.array_sort(F.collect_set(F.col(geom_col)))).alias(out))

@@ -171,3 +171,14 @@ def test_dbscan_matches_brute_force(spark):
         else:
             lx, ly = arr[order[label[i]]]
             assert (r.label.x, r.label.y) == (lx, ly)
+
+
+def test_point_from_geojson_and_collect_geometry(spark):
+    from firescope.functions.geo import point_from_geojson
+    from firescope.operators.geometry import collect_geometry
+    df = spark.createDataFrame([("[-73.5, 45.5]",), ("not json",)], "p string")
+    got = [r.q for r in df.select(point_from_geojson(F.col("p")).alias("q")).collect()]
+    assert (got[0].x, got[0].y) == (-73.5, 45.5) and got[1] is None
+    layer = _shapes(spark).withColumn("grp", F.when(F.col("objectid") <= 2, 1).otherwise(2))
+    merged = {r.grp: r.geometry for r in collect_geometry(layer, ["grp"]).collect()}
+    assert len(merged[1]) == 2 and len(merged[2]) == 4
