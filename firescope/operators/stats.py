@@ -74,18 +74,24 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_n: bool = False) ->
 
 # ---------------------------------------------------------------- quantiles
 
-def quartile_aggs(v: Column, prefix: str = "") -> list[Column]:
-    qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [qs.alias(prefix + "qs")]
-
-
-def box_summary(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """Per group: n, q1, median, q3 (linear interpolation), whiskers at the
-    extreme values within 1.5 IQR of the quartiles, and values beyond them."""
+def quartiles(v: Column, accuracy: int | None = None) -> Column:
+    """[q1, median, q3] of a column.  Exact (linear interpolation between order
+    statistics) by default, which keeps the group's distinct values in the
+    aggregation buffer; with ``accuracy`` a quantile sketch is used instead,
+    bounded in memory, for groups with very many distinct values."""
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    if accuracy is None:
+        return F.percentile(v, probs)
+    return F.percentile_approx(v.cast("double"), probs, accuracy).cast("array<double>")
+
+
+def box_summary(df: DataFrame, value: str, by: list[str], accuracy: int | None = None) -> DataFrame:
+    """Per group: n, q1, median, q3 (linear interpolation, or a sketch with
+    ``accuracy``), whiskers at the extreme values within 1.5 IQR of the
+    quartiles, and values beyond them."""
     v = F.col(value)
     vals = df.where(v.isNotNull())
-    q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
+    q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), quartiles(v, accuracy).alias("qs"))
     q = q.select(*by, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                  F.col("qs")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
@@ -107,15 +113,16 @@ def box_summary(df: DataFrame, value: str, by: list[str]) -> DataFrame:
                       F.coalesce("n_outside", F.lit(0)).cast("long").alias("n_outside"))
 
 
-def describe(df: DataFrame, measures: list[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max
-    of each measure's non-null values, one row per measure."""
+def describe(df: DataFrame, measures: list[str], accuracy: int | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles (linear interpolation, or a
+    sketch with ``accuracy``) and max of each measure's non-null values, one
+    row per measure."""
     aggs = []
     for m in measures:
         c = F.col(m).cast("double")
         aggs += [F.count(c).alias(f"{m}__count"), F.avg(c).alias(f"{m}__mean"),
                  F.stddev_samp(c).alias(f"{m}__std"), F.min(c).alias(f"{m}__min"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}__qs"),
+                 quartiles(c, accuracy).alias(f"{m}__qs"),
                  F.max(c).alias(f"{m}__max")]
     stats = df.agg(*aggs)
     rows = [F.struct(F.lit(m).alias("measure"),
