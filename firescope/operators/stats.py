@@ -145,7 +145,7 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
     vals = df.where(v.isNotNull()).select(*by, v.cast("double").alias("__v"))
     rng = vals.groupBy(*by).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    keyed = vals.join(F.broadcast(rng), by) if by else with_scalars(vals, rng)
+    keyed = vals.join(rng, by) if by else with_scalars(vals, rng)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("__v") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
     counts = keyed.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))

@@ -38,7 +38,7 @@ def gazetteer_matches(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.min(F.struct("match_rank", "latitude", "longitude")).alias("best"),
         F.count(F.lit(1)).alias("n_candidates"))
     keyed = places.withColumn("__k", place_key(F.col("geography")))
-    return (keyed.join(F.broadcast(best), "__k", "left")
+    return (keyed.join(best, "__k", "left")
             .select(*places.columns,
                     F.col("best.latitude").alias("latitude"), F.col("best.longitude").alias("longitude"),
                     F.col("best.match_rank").alias("match_rank"),
@@ -156,7 +156,7 @@ def by_territory(housing_table: DataFrame, stations: DataFrame, territories: Dat
         housing_table.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
         served.select("objectid", "no_cas_adm", "nom_cas_ad", "geometry").dropDuplicates(["objectid"]),
         how="inner")
-    pairs = located.join(F.broadcast(served.select("objectid", "caserne")), "objectid")
+    pairs = located.join(served.select("objectid", "caserne"), "objectid")
     return pairs.select("geography", "type", "objectid", "no_cas_adm", "nom_cas_ad", "caserne",
                         "single_detached_pct", "high_rise_pct")
 

@@ -61,7 +61,7 @@ def clean_crimes(crimes: DataFrame, eps: float = EPS_DEG, min_samples: int = MIN
         F.col("x").alias("longitude"), F.col("y").alias("latitude"), F.col("is_noise").alias("outlier"))
     rarity = category_rarity(located).select("categorie", F.col("rare").alias("rare_crime"))
     return (located.join(noise, ["longitude", "latitude"])
-            .join(F.broadcast(rarity), "categorie")
+            .join(rarity, "categorie")
             .select("categorie", "date", "quart", "pdq", "longitude", "latitude", "outlier", "rare_crime"))
 
 

@@ -18,8 +18,8 @@ def translate_types(incidents: DataFrame, glossary: DataFrame,
                     retired_description: str = RETIRED_DESCRIPTION) -> DataFrame:
     """Incidents with ``description`` and ``desc_english`` of their type; a
     type absent from the glossary (or retired) gets nulls.  The glossary is
-    one row per type and is joined by broadcast."""
+    one row per type; adaptive execution broadcasts it when it is small."""
     active = (glossary.where(~F.col("description").eqNullSafe(F.lit(retired_description)))
               .dropDuplicates(["incident_type_desc"])
               .select("incident_type_desc", "description", "desc_english"))
-    return incidents.join(F.broadcast(active), "incident_type_desc", "left")
+    return incidents.join(active, "incident_type_desc", "left")

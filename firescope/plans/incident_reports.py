@@ -148,7 +148,7 @@ def yearly_fire_trend(clean: DataFrame) -> DataFrame:
     fit = fit.select("desc_group_english",
                      F.when(F.col("__years") >= 2, F.col("slope")).alias("slope"),
                      F.when(F.col("__years") >= 2, F.col("intercept")).alias("intercept"))
-    return (counts.join(F.broadcast(fit), "desc_group_english")
+    return (counts.join(fit, "desc_group_english")
             .withColumn("fitted", F.col("intercept") + F.col("slope") * F.col("year"))
             .select("desc_group_english", "year", "fire_count", "slope", "intercept", "fitted"))
 

@@ -75,7 +75,7 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
            .withColumn("muni_code", muni)
            .withColumn("muni_name", names)
            .withColumn("use_code", F.col("code_utili").try_cast("double").cast("int"))
-           .join(F.broadcast(uses), "use_code", "left")
+           .join(uses, "use_code", "left")
            .withColumn("use_des", F.col("u.use_description"))
            .withColumn("use_cat", F.col("u.category"))
            .withColumn("geometry_mtm8", F.col("geometry"))
@@ -111,7 +111,7 @@ def territory_buildings(full: DataFrame, territories: DataFrame, limits: DataFra
         first("nom_cas_ad"), first("dist_id"), first("muni_name"))
     codes = (limits.where(F.col("nom").isNotNull())
              .groupBy(F.lower("nom").alias("__nom")).agg(F.max("codemamh").alias("__code")))
-    fixed = prof.join(F.broadcast(codes), prof["muni_name_first"] == codes["__nom"], "left")
+    fixed = prof.join(codes, prof["muni_name_first"] == codes["__nom"], "left")
     return fixed.select(
         "objectid", "no_cas_adm", "n_parcels", "flrs_agnd_mean", "nbr_units_mean", "bld_age_mean",
         "bld_area_mean", "nom_cas_ad_first",

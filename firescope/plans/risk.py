@@ -44,7 +44,7 @@ def station_risk(clean: DataFrame, station_areas: DataFrame) -> DataFrame:
     scaling."""
     panel = station_month_panel(clean)
     areas = station_areas.select(F.col("no_cas_adm").alias("caserne"), "area_sq_km")
-    scored = (panel.join(F.broadcast(areas), "caserne")
+    scored = (panel.join(areas, "caserne")
               .withColumn("fire_count_sq_km",
                           round_half_even(F.try_divide(F.col("fire_count"), F.col("area_sq_km")), 2))
               .withColumn("log_median_nombre_unites", safe_ln(F.col("median_nombre_unites")))
@@ -89,7 +89,7 @@ def stations_without_area(clean: DataFrame, areas: DataFrame) -> DataFrame:
         F.min("creation_date").alias("first_date"),
         F.max("creation_date").alias("last_date"))
     known = areas.select(F.col("no_cas_adm").alias("caserne")).distinct()
-    return per_station.join(F.broadcast(known), "caserne", "left_anti")
+    return per_station.join(known, "caserne", "left_anti")
 
 
 # ---------------------------------------------------------------------------

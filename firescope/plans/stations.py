@@ -74,7 +74,7 @@ def treatment_groups(in_cells_st: DataFrame) -> DataFrame:
 
 
 def opening_effect(groups: DataFrame, fires_cells: DataFrame) -> DataFrame:
-    yearly = (fires_cells.join(F.broadcast(groups), "cell_id")
+    yearly = (fires_cells.join(groups, "cell_id")
               .groupBy("treated", F.year("creation_date").alias("year"))
               .agg(F.avg("nombre_unites").alias("m")))
     g = yearly.agg(
@@ -95,7 +95,7 @@ def diff_in_diff(groups: DataFrame, fires_cells: DataFrame, clean: DataFrame) ->
     cell means give the coefficients, the pooled within-cell variance the
     errors (n - 4 degrees)."""
     median_year = clean.agg(F.median(F.year("creation_date")).alias("my"))
-    rows = (with_scalars(fires_cells.join(F.broadcast(groups), "cell_id"), median_year)
+    rows = (with_scalars(fires_cells.join(groups, "cell_id"), median_year)
             .withColumn("post", (F.year("creation_date") > F.col("my")).cast("int")))
     y = F.col("nombre_unites")
 
@@ -138,7 +138,7 @@ def after_opening(in_cells_st: DataFrame, clean: DataFrame, cells: DataFrame) ->
     first_open = (in_cells_st.where(F.col("opening").isNotNull())
                   .groupBy("cell_id").agg(F.min("opening").alias("first_open")))
     fires = fires_in_cells(clean, cells, how="left")
-    flagged = fires.join(F.broadcast(first_open), "cell_id", "left").withColumn(
+    flagged = fires.join(first_open, "cell_id", "left").withColumn(
         "post", F.coalesce((F.col("creation_date") >= F.col("first_open")).cast("int"), F.lit(0)))
     model = simple_ols(flagged, "nombre_unites", "post", "const", "post").select(
         "term", "coef", "std_err", "t", "p")

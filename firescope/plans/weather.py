@@ -73,7 +73,7 @@ def winsorized(monthly: DataFrame, share: float = 0.01) -> DataFrame:
         F.max(F.when(F.col("desc") == k, F.col("value"))).alias("hi"))
     wide = bounds.groupBy("file_name").pivot("measure", TAIL_MEASURES).agg(
         F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    out = monthly.join(F.broadcast(wide), "file_name", "left")
+    out = monthly.join(wide, "file_name", "left")
     cols = []
     for m in TAIL_MEASURES:
         cols.append(F.least(F.greatest(F.col(m), F.col(f"{m}_lo")), F.col(f"{m}_hi")).alias(m))

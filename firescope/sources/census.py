@@ -40,19 +40,19 @@ def report_cells(lines: DataFrame) -> DataFrame:
     text = decoded_lines(lines)
     bounds = (text.groupBy("file_name")
               .agg(F.min(F.when(F.col("text").startswith(HEADER_PREFIX), F.col("line_no"))).alias("header_no")))
-    marked = text.join(F.broadcast(bounds), "file_name").where(F.col("line_no") > F.col("header_no"))
+    marked = text.join(bounds, "file_name").where(F.col("line_no") > F.col("header_no"))
     cut = (marked.where((F.trim("text") == "") | F.col("text").contains(FOOTER_MARKER))
            .groupBy("file_name").agg(F.min("line_no").alias("cut_no")))
-    data = (marked.join(F.broadcast(cut), "file_name", "left")
+    data = (marked.join(cut, "file_name", "left")
             .where(F.col("cut_no").isNull() | (F.col("line_no") < F.col("cut_no"))))
-    header = (text.join(F.broadcast(bounds), "file_name").where(F.col("line_no") == F.col("header_no"))
+    header = (text.join(bounds, "file_name").where(F.col("line_no") == F.col("header_no"))
               .select("file_name", F.posexplode(F.split("text", _FIELD_SPLIT)).alias("pos", "column_name")))
     cells = data.select("file_name", "line_no", F.posexplode(F.split("text", _FIELD_SPLIT)).alias("pos", "raw"))
     unquoted = F.regexp_replace(F.regexp_replace(F.trim("raw"), r'^"(.*)"$', "$1"), '""', '"')
     header = header.withColumn(
         "column_name", F.regexp_replace(F.regexp_replace(F.trim("column_name"), r'^"(.*)"$', "$1"), '""', '"'))
     return (cells.withColumn("value", F.trim(unquoted)).drop("raw")
-            .join(F.broadcast(header), ["file_name", "pos"], "left"))
+            .join(header, ["file_name", "pos"], "left"))
 
 
 def split_name_type(col):
