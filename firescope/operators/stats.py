@@ -146,8 +146,13 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
     rng = vals.groupBy(*by).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     keyed = vals.join(rng, by) if by else with_scalars(vals, rng)
+    # Bin by division, then settle values that rounding put on the wrong side
+    # of a computed edge lo + k * width.
+    raw = F.floor((F.col("__v") - F.col("lo")) / width)
+    raw = (F.when(F.col("__v") >= F.col("lo") + (raw + 1) * width, raw + 1)
+           .when(F.col("__v") < F.col("lo") + raw * width, raw - 1).otherwise(raw))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("__v") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
+        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
     counts = keyed.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     nb = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins))
     frame = rng.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(0), nb - 1)).alias("bin"))
