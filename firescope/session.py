@@ -62,14 +62,17 @@ def input_key(*paths: str) -> str:
 
 
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Location of a stored table ``name`` computed from ``inputs``."""
-    return f"{shared_root(spark).rstrip('/')}/tables/{name}/{input_key(*inputs)}"
+    """Location of a stored table ``name`` computed from ``inputs`` by this
+    application.  The application id is part of the path, so replacing a
+    stored table only ever touches folders this run created."""
+    app = spark.sparkContext.applicationId
+    return f"{shared_root(spark).rstrip('/')}/tables/{app}/{name}/{input_key(*inputs)}"
 
 
 def store(df: DataFrame, spark: SparkSession, name: str, *inputs: str,
           partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing any earlier run) and return it
-    read back.  Reading back cuts the lineage, so later stages restart from the
+    """Write ``df`` as a Parquet table (replacing an earlier write of the same
+    stage in this run) and return it read back.  Reading back cuts the lineage, so later stages restart from the
     stored files rather than recomputing after an executor loss."""
     path = table_path(spark, name, *inputs)
     writer = df.write.mode("overwrite")

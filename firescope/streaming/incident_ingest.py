@@ -2,9 +2,9 @@
 
 Export files arrive in any order and may repeat incidents already seen.  The
 stream reads them with the declared export schema; each micro-batch is reduced
-to its best copy per (incident number, day) and written to a candidate log
-under its batch id (overwriting that batch's folder, so a batch replayed after
-a failure writes the same files again).  The clean table is the log merged on
+to its best copy per (incident number, day) and appended to a candidate log
+under its batch id (a batch replayed after a failure appends the same rows
+again, which the merge absorbs).  The clean table is the log merged on
 read: the best candidate per key across all batches, then the same relabel,
 null, group, place-name and year rules as the batch job.  The streaming
 checkpoint records which files were processed, so a restart neither loses nor
@@ -28,11 +28,13 @@ def _paths(table_dir: str) -> dict[str, str]:
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Upsert one micro-batch: its best copy per key and its unparsable rows,
-    each written under the batch id."""
+    """Upsert one micro-batch: append its best copy per key and its unparsable
+    rows under the batch id.  A batch replayed after a failure appends the
+    same rows again, which the merge on read absorbs (best copy per key,
+    distinct quarantine rows), so nothing is ever deleted."""
     paths = _paths(table_dir)
-    consolidate(batch, SOURCE_ORDER).write.mode("overwrite").parquet(f"{paths['log']}/batch={batch_id}")
-    quarantine(batch).write.mode("overwrite").parquet(f"{paths['quarantine']}/batch={batch_id}")
+    consolidate(batch, SOURCE_ORDER).write.mode("append").parquet(f"{paths['log']}/batch={batch_id}")
+    quarantine(batch).write.mode("append").parquet(f"{paths['quarantine']}/batch={batch_id}")
 
 
 def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -83,9 +85,16 @@ def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return clean_from_consolidated(best_per_key(cand))
 
 
+def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Export rows set aside for an unparsable timestamp, once each."""
+    return (spark.read.parquet(_paths(table_dir)["quarantine"]).drop("batch")
+            .dropDuplicates(["source_file", "line_no"]))
+
+
 def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
     """Fold all candidates into one snapshot table at ``snapshot_dir`` (a new
-    folder) and return it; readers may use it in place of the log."""
+    folder; an existing one is refused) and return it; readers may use it in
+    place of the log."""
     cand = _candidates(spark, table_dir)
-    best_per_key(cand).write.mode("overwrite").parquet(snapshot_dir)
+    best_per_key(cand).write.mode("errorifexists").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
