@@ -1,7 +1,6 @@
 import csv
 import io
 import os
-import shutil
 
 import numpy as np
 import pandas as pd
@@ -139,4 +138,3 @@ def test_stream_ingest_equals_batch_after_restart(spark, small_dir, scratch):
     want = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    shutil.rmtree(scratch)
