@@ -156,10 +156,6 @@ def ring_simple(ring: Column) -> Column:
     return ~F.exists(idx, lambda i: F.exists(idx, lambda j: clash(i, j)))
 
 
-def multipolygon_rings(polys: Column) -> Column:
-    return F.flatten(polys)
-
-
 def reproject_rings(rings: Column, inverse: bool = True) -> Column:
     """Convert every vertex of a polygon between MTM8 metres and degrees."""
     return F.transform(rings, lambda r: F.transform(r, lambda p: reproject_point_struct(p, inverse)))

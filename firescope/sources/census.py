@@ -22,12 +22,6 @@ _NAME_TYPE = r"^(.*?)\s*\(([^()]*)\)\s*$"
 SUPPRESSED = ["x", ".."]
 
 
-def _unquote(field):
-    stripped = F.trim(field)
-    inner = F.when(stripped.rlike(r'^".*"$'), F.expr("substring(__f, 2, length(__f) - 2)"))
-    return inner
-
-
 def decoded_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", F.decode(F.col("raw"), ENCODING).alias("text"))
 
@@ -77,7 +71,3 @@ def report_table(cells: DataFrame, file_name: str, names: list[str]) -> DataFram
     return wide.select("geography", "type",
                        *[F.col(f"`{i + 1}`").alias(n) for i, n in enumerate(names)]) \
         .where(F.col("geography").isNotNull() & F.col("type").isNotNull())
-
-
-def column_position(cells: DataFrame, file_name: str, suffix: str) -> DataFrame:
-    return cells.where((F.col("file_name") == file_name) & F.col("column_name").endswith(suffix))

@@ -25,11 +25,6 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_dir():
-    return os.path.join(data_root(), "sf0.01")
-
-
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="firescope-test-")

@@ -138,3 +138,6 @@ def test_stream_ingest_equals_batch_after_restart(spark, small_dir, scratch):
     want = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    q_got = incident_ingest.quarantined(spark, table).select("source_file", "line_no")
+    q_want = incidents.quarantine(read_table(spark, small_dir, "incident_exports")).select("source_file", "line_no")
+    assert q_got.exceptAll(q_want).isEmpty() and q_want.exceptAll(q_got).isEmpty()
