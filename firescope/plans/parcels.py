@@ -207,17 +207,26 @@ def _ring_edges_min_distance(rings, px, py):
     return F.array_min(per_ring)
 
 
-def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION_TILE_M) -> DataFrame:
+def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION_TILE_M,
+                     max_levels: int = 16) -> DataFrame:
     """Least planar distance (metres) from each parcel polygon to any station.
 
-    Exact and without a cross join: an upper bound U comes from the stations
-    in the tiles around the polygon's first vertex (widening until one is
-    found); then only stations in tiles within U of the polygon's bounding box
-    are measured exactly (0 inside or on the polygon, else to the edges)."""
+    Exact and without a cross join.  Stations are keyed by square tiles at
+    levels of side ``tile * 4**k``.  An upper bound U comes from the first
+    level whose 3x3 block around the polygon's first vertex holds a station;
+    then only stations in that level's tiles within U of the polygon's
+    bounding box are measured exactly (0 inside or on the polygon, else to the
+    edges).  U is at most about three tiles of its level, so each parcel looks
+    at a bounded number of tiles however far the stations are."""
     shared_root(full.sparkSession)
     sx, sy = lonlat_to_mtm8(F.col("longitude"), F.col("latitude"))
     st = (stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
           .select(sx.alias("sx"), sy.alias("sy")))
+    sizes = [tile * 4 ** k for k in range(max_levels)]
+    size_of = F.element_at(F.array(*[F.lit(v) for v in sizes]), F.col("k") + 1)
+    st_levels = (st.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(max_levels - 1))))
+                 .withColumn("ti", F.floor(F.col("sx") / size_of))
+                 .withColumn("tj", F.floor(F.col("sy") / size_of)))
     parcels = full.select("uev_id", F.col("geometry_mtm8").alias("g"))
     pts = F.flatten(F.col("g"))
     parcels = parcels.select(
@@ -227,33 +236,33 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
         F.array_min(F.transform(pts, lambda p: p["y"])).alias("by0"),
         F.array_max(F.transform(pts, lambda p: p["x"])).alias("bx1"),
         F.array_max(F.transform(pts, lambda p: p["y"])).alias("by1"))
-    st_keyed = st.withColumn("ti", F.floor(F.col("sx") / tile)).withColumn("tj", F.floor(F.col("sy") / tile))
-    # Upper bound from the first vertex, widening the ring of tiles.
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     bounds = []
     open_p = parcels.select("uev_id", "vx", "vy")
-    for reach in (1, 4, 16, 64, 256):
-        offs = F.sequence(F.lit(-reach), F.lit(reach))
-        probe = (open_p.withColumn("di", F.explode(offs)).withColumn("dj", F.explode(offs))
-                 .withColumn("ti", F.floor(F.col("vx") / tile) + F.col("di"))
-                 .withColumn("tj", F.floor(F.col("vy") / tile) + F.col("dj")))
-        best = (probe.join(st_keyed, ["ti", "tj"])
-                .groupBy("uev_id").agg(F.min(F.sqrt((F.col("vx") - F.col("sx")) ** 2
-                                                    + (F.col("vy") - F.col("sy")) ** 2)).alias("u")))
+    for k, size in enumerate(sizes):
+        probe = (open_p.withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
+                 .withColumn("k", F.lit(k))
+                 .withColumn("ti", F.floor(F.col("vx") / size) + F.col("di"))
+                 .withColumn("tj", F.floor(F.col("vy") / size) + F.col("dj")))
+        best = (probe.join(st_levels, ["k", "ti", "tj"])
+                .groupBy("uev_id", "k").agg(F.min(F.sqrt((F.col("vx") - F.col("sx")) ** 2
+                                                         + (F.col("vy") - F.col("sy")) ** 2)).alias("u")))
         best = durable(best)
         bounds.append(best)
-        open_p = durable(open_p.join(best, "uev_id", "left_anti"))
+        open_p = open_p.join(best, "uev_id", "left_anti").persist()
         if open_p.isEmpty():
             break
     upper = bounds[0]
-    for b in bounds[1:]:
-        upper = upper.unionByName(b)
-    # Exact distance over stations within U of the bounding box.
+    for more in bounds[1:]:
+        upper = upper.unionByName(more)
+    # Exact distance over the stations in that level's tiles within U.
     cand = (parcels.join(upper, "uev_id")
-            .withColumn("ti", F.explode(F.sequence(F.floor((F.col("bx0") - F.col("u")) / tile),
-                                                   F.floor((F.col("bx1") + F.col("u")) / tile))))
-            .withColumn("tj", F.explode(F.sequence(F.floor((F.col("by0") - F.col("u")) / tile),
-                                                   F.floor((F.col("by1") + F.col("u")) / tile))))
-            .join(st_keyed, ["ti", "tj"]))
+            .withColumn("__s", size_of)
+            .withColumn("ti", F.explode(F.sequence(F.floor((F.col("bx0") - F.col("u")) / F.col("__s")),
+                                                   F.floor((F.col("bx1") + F.col("u")) / F.col("__s")))))
+            .withColumn("tj", F.explode(F.sequence(F.floor((F.col("by0") - F.col("u")) / F.col("__s")),
+                                                   F.floor((F.col("by1") + F.col("u")) / F.col("__s")))))
+            .join(st_levels, ["k", "ti", "tj"]))
     edge_d = _ring_edges_min_distance(F.col("g"), F.col("sx"), F.col("sy"))
     measured = cand.withColumn("__edge", edge_d)
     contains = _contains_point(F.col("g"), F.col("sx"), F.col("sy"))
