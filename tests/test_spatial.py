@@ -182,3 +182,29 @@ def test_point_from_geojson_and_collect_geometry(spark):
     layer = _shapes(spark).withColumn("grp", F.when(F.col("objectid") <= 2, 1).otherwise(2))
     merged = {r.grp: r.geometry for r in collect_geometry(layer, ["grp"]).collect()}
     assert len(merged[1]) == 2 and len(merged[2]) == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_crime_clusters_match_brute_force_on_tables(spark, folder):
+    from firescope.plans import crimes
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    raw = pd.read_parquet(os.path.join(base, "crime_reports.parquet"))
+    located = raw.dropna(subset=["longitude", "latitude"])
+    located = located[pd.to_datetime(located["date"]).dt.year < 2025]
+    uniq = located.groupby(["longitude", "latitude"]).size().reset_index(name="w")
+    arr = uniq[["longitude", "latitude"]].to_numpy()
+    core, label, order = dbscan(arr, uniq["w"].to_numpy(), 0.005, 5)
+    got = {(r.longitude, r.latitude): r for r in
+           crimes.density_clusters(read_table(spark, base, "crime_reports")).collect()}
+    assert len(got) == len(arr)
+    for i, (x, y) in enumerate(arr):
+        r = got[(x, y)]
+        assert r.weight == uniq["w"].iloc[i] and r.is_core == bool(core[i])
+        if label[i] == -1:
+            assert r.cluster_lon is None
+        else:
+            assert (r.cluster_lon, r.cluster_lat) == tuple(arr[order[label[i]]])
+    flags = crimes.clean_crimes(read_table(spark, base, "crime_reports")).toPandas()
+    noise = {tuple(arr[i]) for i in range(len(arr)) if label[i] == -1}
+    assert len(flags) == len(located)
+    assert all(o == ((lo, la) in noise) for lo, la, o in zip(flags.longitude, flags.latitude, flags.outlier))
