@@ -208,3 +208,44 @@ def test_crime_clusters_match_brute_force_on_tables(spark, folder):
     noise = {tuple(arr[i]) for i in range(len(arr)) if label[i] == -1}
     assert len(flags) == len(located)
     assert all(o == ((lo, la) in noise) for lo, la, o in zip(flags.longitude, flags.latitude, flags.outlier))
+
+
+def test_incidents_in_territories_match_brute_force(spark, small_dir):
+    from firescope.plans import incident_reports, incidents
+    clean = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
+    terr = read_table(spark, small_dir, "station_territories")
+    got = incident_reports.incidents_in_territories(clean, terr).toPandas()
+    pts = clean.toPandas()
+    x, y = MTM8.forward(pts.longitude.to_numpy(), pts.latitude.to_numpy(), NUMPY)
+    layer = terr.collect()
+    want = set()
+    for (nbr, day), px, py in zip(zip(pts.incident_nbr, pts.creation_date), x, y):
+        hits = [r.objectid for r in layer
+                if any(even_odd_contains(px, py, [[(p.x, p.y) for p in ring[:-1]] for ring in poly], tol=1e-4)
+                       for poly in r.geometry)]
+        want |= {(nbr, day, h) for h in hits} if hits else {(nbr, day, None)}
+    have = {(r.incident_nbr, r.creation_date, None if pd.isna(r.objectid) else int(r.objectid))
+            for r in got.itertuples()}
+    assert have == want
+
+
+def test_nearest_hydrant_matches_brute_force(spark, small_dir):
+    from firescope.plans import hydrants, incidents
+    clean = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
+    hyd = hydrants.clean_hydrants(read_table(spark, small_dir, "hydrant_records"))
+    got = {(r.incident_nbr, r.creation_date): r for r in hydrants.nearest_hydrant(clean, hyd).collect()}
+    h = hyd.toPandas().sort_values("id_bi")
+    inc = clean.toPandas()
+    limit = 20 * 1609.344
+    for r in inc.itertuples():
+        d = geodesic_metres(np.full(len(h), r.latitude), np.full(len(h), r.longitude),
+                            h.latitude.to_numpy(), h.longitude.to_numpy(), NUMPY)
+        j = int(np.argmin(d))  # first minimum = smallest id_bi among ties
+        key = (r.incident_nbr, r.creation_date)
+        if d[j] > limit:
+            assert key not in got
+            continue
+        g = got[key]
+        assert g.id_bi == h.id_bi.iloc[j]
+        v = vincenty_m(r.latitude, r.longitude, h.latitude.iloc[j], h.longitude.iloc[j])
+        assert g.distance_miles * 1609.344 == pytest.approx(v, rel=1e-4, abs=1e-6)
