@@ -141,3 +141,49 @@ def test_stream_ingest_equals_batch_after_restart(spark, small_dir, scratch):
     q_got = incident_ingest.quarantined(spark, table).select("source_file", "line_no")
     q_want = incidents.quarantine(read_table(spark, small_dir, "incident_exports")).select("source_file", "line_no")
     assert q_got.exceptAll(q_want).isEmpty() and q_want.exceptAll(q_got).isEmpty()
+
+
+def test_census_housing_matches_csv_reader(spark, small_dir):
+    cells = report_cells(read_table(spark, small_dir, "census_lines"))
+    got = census.housing(cells, read_table(spark, small_dir, "gazetteer")).toPandas()
+    raw = pd.read_parquet(os.path.join(small_dir, "census_lines.parquet")).sort_values(["file_name", "line_no"])
+
+    def parse(name):
+        text = [b.decode("latin-1") for b in raw[raw.file_name == name].raw]
+        start = next(i for i, t in enumerate(text) if t.startswith("Geography"))
+        header = next(csv.reader([text[start]]))
+        pos = next(i for i, h in enumerate(header) if h.endswith("(%)"))
+        out = {}
+        for t in text[start + 1:]:
+            if t.strip() == "" or "Symbols" in t:
+                break
+            row = next(csv.reader([t]))
+            v = row[pos]
+            out[row[0]] = None if v in ("x", "..") else float(v)
+        return out
+
+    files = [parse(f) for f, _ in census.HOUSING_FILES]
+    want = {}
+    for key, first in files[0].items():
+        if not (key.endswith(")") and "(" in key):
+            continue
+        vals = [first] + [f.get(key) for f in files[1:]]
+        if all(v is not None for v in vals):
+            want[key] = vals
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        vals = [getattr(r, out) for _, out in census.HOUSING_FILES]
+        assert vals == pytest.approx(want[f"{r.geography} ({r.type})"])
+
+
+def test_weather_histogram_matches_numpy(spark, small_dir):
+    lines = read_table(spark, small_dir, "weather_lines")
+    got = weather.daily_histogram(lines).toPandas()
+    from firescope.sources.weather import daily_weather
+    daily = daily_weather(lines).toPandas()
+    daily = daily[pd.to_datetime(daily.date).dt.year < 2025]
+    for (f, m), g in got.groupby(["file_name", "measure"]):
+        col = "precipitation_sum" if m == "precipitation_sum" else "wind_gusts_10m_max"
+        v = daily[daily.file_name == f][col].dropna().to_numpy()
+        counts, _ = np.histogram(v, bins=30)
+        assert list(g.sort_values("bin").n) == list(counts)
