@@ -54,3 +54,58 @@ def test_clean_parcels_matches_pandas(spark, small_dir):
     # Every vertex lies in degrees near the city.
     lons = [p["x"] for g_ in got.geometry for ring in g_ for p in ring]
     assert min(lons) > -75 and max(lons) < -72
+
+
+def _centroid(rings):
+    a_tot = mx = my = 0.0
+    for k, ring in enumerate(rings):
+        pts = [(p["x"], p["y"]) for p in ring]
+        a = cx = cy = 0.0
+        for (x1, y1), (x2, y2) in zip(pts, pts[1:] + pts[:1]):
+            c = x1 * y2 - x2 * y1
+            a += c
+            cx += (x1 + x2) * c
+            cy += (y1 + y2) * c
+        sign = np.sign(a) * (1 if k == 0 else -1)
+        a_tot += a * sign
+        mx += cx * sign
+        my += cy * sign
+    return (mx / (3 * a_tot), my / (3 * a_tot)) if a_tot != 0 else None
+
+
+def test_territory_buildings_matches_pandas(spark, small_dir):
+    from tests.reference_impl import even_odd_contains
+    full = parcels.clean_parcels_full(read_table(spark, small_dir, "property_units"),
+                                      read_table(spark, small_dir, "use_codes")).toPandas()
+    terr = read_table(spark, small_dir, "station_territories").collect()
+    limits = pd.read_parquet(os.path.join(small_dir, "municipal_limits.parquet"))
+    got = parcels.territory_buildings(
+        parcels.clean_parcels_full(read_table(spark, small_dir, "property_units"),
+                                   read_table(spark, small_dir, "use_codes")),
+        read_table(spark, small_dir, "station_territories"),
+        read_table(spark, small_dir, "municipal_limits")).toPandas().set_index("objectid")
+    rows = []
+    for r in full.itertuples():
+        c = _centroid(r.geometry_mtm8)
+        if c is None:
+            continue
+        for t in terr:
+            if any(even_odd_contains(c[0], c[1], [[(p.x, p.y) for p in ring[:-1]] for ring in poly], tol=1e-4)
+                   for poly in t.geometry):
+                rows.append({"objectid": t.objectid, "name": t.nom_cas_ad, "num": float(r.uev_num),
+                             "flrs": r.flrs_agnd, "age": r.bld_age, "dist": r.dist_id, "muni": r.muni_name})
+    df = pd.DataFrame(rows)
+    assert set(got.index) == set(df.objectid)
+    for oid, g in df.groupby("objectid"):
+        row = got.loc[oid]
+        g = g.sort_values("num")
+        assert row.n_parcels == len(g)
+        assert row.bld_age_mean == pytest.approx(g.age.mean())
+        assert (pd.isna(row.flrs_agnd_mean) and g.flrs.isna().all()) or row.flrs_agnd_mean == pytest.approx(g.flrs.mean())
+        muni = g.muni.dropna().iloc[0] if g.muni.notna().any() else None
+        assert row.muni_name_first == muni
+        dist = g.dist.dropna().iloc[0] if g.dist.notna().any() else None
+        if dist == "rem99":
+            codes = limits[limits.nom.notna() & (limits.nom.str.lower() == muni)].codemamh
+            dist = codes.max() if len(codes) else None
+        assert row.dist_id_first == dist
