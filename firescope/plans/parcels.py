@@ -57,9 +57,12 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
     rows = rows.withColumn("str_name", strip_brackets(F.col("nom_rue")))
     key = ["civique_fi", "str_name", "municipali"]
     payload = [c for c in rows.columns if c not in key]
+    # Ties on the id (the same id under one address) are broken by a content
+    # hash so the kept row does not depend on input order.
     first = (rows.groupBy(*key)
              .agg(F.min_by(F.struct(*payload), F.struct(_id_number(F.col("id_uev")).alias("n"),
-                                                       F.col("id_uev").alias("s"))).alias("r"))
+                                                       F.col("id_uev").alias("s"),
+                                                       F.xxhash64(*payload).alias("h"))).alias("r"))
              .select(*key, *[F.col("r")[c].alias(c) for c in payload]))
     lo, hi = valid_years
     kept = first.where(F.col("annee_cons").between(lo, hi))
@@ -186,7 +189,9 @@ def category_profile(units: DataFrame, max_distinct: int = 50) -> DataFrame:
 
 
 def centroids(units: DataFrame) -> DataFrame:
-    one = with_centroid(units.dropDuplicates(["id_uev"]).select("id_uev", "geometry"),
+    # Repeated ids normally carry the same polygon; if not, the smallest
+    # polygon (array order) is taken so the result is deterministic.
+    one = with_centroid(units.groupBy("id_uev").agg(F.min("geometry").alias("geometry")),
                         "geometry", "c", area_out="area_m2")
     return one.select("id_uev", "area_m2",
                       F.when(F.col("area_m2") > 0, F.col("c.x")).alias("centroid_x"),

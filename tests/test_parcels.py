@@ -37,20 +37,37 @@ def pandas_clean(units: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
     return df
 
 
-def test_clean_parcels_matches_pandas(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_parcels_matches_pandas(spark, folder):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     units = pd.read_parquet(os.path.join(small_dir, "property_units.parquet"))
     codes = pd.read_parquet(os.path.join(small_dir, "use_codes.parquet"))
     want = pandas_clean(units, codes)
     got = parcels.clean_parcels(read_table(spark, small_dir, "property_units"),
                                 read_table(spark, small_dir, "use_codes")).toPandas()
     assert sorted(got.uev_id) == sorted(want.id_uev.str.lower())
-    g = got.set_index("uev_id")
-    for r in want.itertuples():
-        row = g.loc[r.id_uev.lower()]
-        assert row.bld_age == r.bld_age and row.age_gr == r.age_gr
-        assert row.str_name == r.str_name.lower()
-        assert (row.muni_name is None and pd.isna(r.muni_name)) or row.muni_name == str(r.muni_name).lower()
-        assert (row.use_des is None and pd.isna(r.use_description)) or row.use_des == str(r.use_description).lower()
+
+    def norm(v):
+        return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v).lower()
+
+    # Groups where the smallest id is shared by two different rows keep either;
+    # compare the others only.
+    raw = units.dropna(subset=["nom_rue", "civique_de", "civique_fi"]).copy()
+    raw["str_name"] = raw["nom_rue"].map(lambda v: re.sub(r"\(.*?\)", "", v))
+    raw["num"] = raw["id_uev"].astype("int64")
+    raw["geometry"] = raw["geometry"].map(repr)
+    raw = raw.drop_duplicates(subset=[c for c in units.columns])
+    lowest = raw.groupby(["civique_fi", "str_name", "municipali"], dropna=False)["num"].transform("min")
+    tied = raw[raw.num == lowest].groupby(["civique_fi", "str_name", "municipali"], dropna=False).filter(
+        lambda g: len(g) > 1)
+    ambiguous = set(tied.id_uev.str.lower())
+    got = got[~got.uev_id.isin(ambiguous)]
+    want = want[~want.id_uev.str.lower().isin(ambiguous)]
+    got_rows = sorted((r.uev_id, int(r.bld_age), r.age_gr, r.str_name, norm(r.muni_name), norm(r.use_des))
+                      for r in got.itertuples())
+    want_rows = sorted((r.id_uev.lower(), int(r.bld_age), r.age_gr, r.str_name.lower(), norm(r.muni_name),
+                        norm(r.use_description)) for r in want.itertuples())
+    assert got_rows == want_rows
     # Every vertex lies in degrees near the city.
     lons = [p["x"] for g_ in got.geometry for ring in g_ for p in ring]
     assert min(lons) > -75 and max(lons) < -72
@@ -73,7 +90,9 @@ def _centroid(rings):
     return (mx / (3 * a_tot), my / (3 * a_tot)) if a_tot != 0 else None
 
 
-def test_territory_buildings_matches_pandas(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_territory_buildings_matches_pandas(spark, folder):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     from tests.reference_impl import even_odd_contains
     full = parcels.clean_parcels_full(read_table(spark, small_dir, "property_units"),
                                       read_table(spark, small_dir, "use_codes")).toPandas()
