@@ -187,3 +187,44 @@ def test_weather_histogram_matches_numpy(spark, small_dir):
         v = daily[daily.file_name == f][col].dropna().to_numpy()
         counts, _ = np.histogram(v, bins=30)
         assert list(g.sort_values("bin").n) == list(counts)
+
+
+def test_weather_risk_correlation_matches_pandas(spark, small_dir):
+    monthly = weather.monthly_weather(read_table(spark, small_dir, "weather_lines"))
+    clean = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
+    areas = territories.station_areas(territories.territory_areas(read_table(spark, small_dir, "station_territories")))
+    combined = risk.combined_risk(risk.station_risk(clean, areas))
+    got = {(r.var_a, r.var_b): r for r in weather.risk_correlation(monthly, combined).collect()}
+    m = monthly.toPandas()
+    first = m[m.file_name == m.file_name.min()].drop(columns="file_name")
+    joined = combined.toPandas().merge(first, on=["year", "month"], how="left")
+    cols = weather.MONTHLY_MEASURES + weather.RISK_SCORES
+    assert len(got) == len(cols) ** 2
+    for a in cols:
+        for b in cols:
+            pair = pd.DataFrame({"a": joined[a], "b": joined[b]}).dropna().astype(float)
+            r = got[(a, b)]
+            assert r.n == len(pair)
+            if len(pair) < 2 or pair.a.std() == 0 or pair.b.std() == 0:
+                assert r.r is None
+            else:
+                assert r.r == pytest.approx(np.corrcoef(pair.a, pair.b)[0, 1], abs=1e-9)
+
+
+def test_yearly_trend_and_describe_match_pandas(spark, small_dir):
+    from firescope.plans import incident_reports
+    clean = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
+    c = clean.toPandas()
+    c["year"] = c.creation_date.map(lambda d: d.year)
+    counts = c.groupby(["desc_group_english", "year"]).size().reset_index(name="n")
+    got = incident_reports.yearly_fire_trend(clean).toPandas()
+    for cat, g in counts.groupby("desc_group_english"):
+        slope, intercept = np.polyfit(g.year, g.n, 1)
+        gg = got[got.desc_group_english == cat]
+        assert gg.slope.iloc[0] == pytest.approx(slope) and gg.intercept.iloc[0] == pytest.approx(intercept)
+    d = {r.measure: r for r in incident_reports.station_month_describe(clean).collect()}
+    c["month"] = c.creation_date.map(lambda x: x.month)
+    panel = c.groupby(["year", "month", "caserne"]).agg(fc=("nombre_unites", "size"), med=("nombre_unites", "median"))
+    assert d["fire_count"].mean == pytest.approx(panel.fc.mean())
+    assert d["median_nombre_unites"].p75 == pytest.approx(np.percentile(panel.med, 75))
+    assert d["median_nombre_unites"].std == pytest.approx(panel.med.std(ddof=1))
