@@ -61,3 +61,25 @@ def test_first_copy_with_null_vanishes(spark):
     assert out[3].nom_ville == "Saint-Ours-du-Lac" and out[3].nom_arrond == "Saint-Rémi"
     assert out[3].desc_group_english == "Building fire"
     assert [r.incident_nbr for r in incidents.quarantine(df).collect()] == [2]
+
+
+def test_group_counts_and_null_audit_match_pandas(spark, small_dir):
+    raw = pd.read_parquet(os.path.join(small_dir, "incident_exports.parquet"))
+    df = raw.copy()
+    df["creation_date"] = df["creation_date_time"].map(iso_day)
+    df = df[df["creation_date"].notna()].copy()
+    df["rank"] = df["source_file"].map({s: i for i, s in enumerate(incidents.SOURCE_ORDER)})
+    kept = df.sort_values(["rank", "line_no"]).drop_duplicates(["incident_nbr", "creation_date"], keep="first")
+    spark_raw = read_table(spark, small_dir, "incident_exports")
+    audit = {r.column_name: r for r in incidents.null_audit(spark_raw).collect()}
+    assert set(audit) == set(incidents.AUDIT_COLUMNS)
+    for c in incidents.AUDIT_COLUMNS:
+        assert audit[c].null_count == kept[c].isna().sum()
+        assert audit[c].incomplete_rows == kept[incidents.AUDIT_COLUMNS].isna().any(axis=1).sum()
+        assert audit[c].total_rows == len(kept)
+    labels = kept["description_groupe"].replace(incidents.ALL_GROUP_LABELS)
+    want = labels.value_counts().to_dict()
+    got = {r.description_groupe: (r.desc_group_english, r.n) for r in incidents.group_counts(spark_raw).collect()}
+    assert {k: v[1] for k, v in got.items()} == want
+    for k, (eng, _) in got.items():
+        assert eng == incidents.ALL_GROUP_ENGLISH.get(k)
