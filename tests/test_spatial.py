@@ -249,3 +249,19 @@ def test_nearest_hydrant_matches_brute_force(spark, small_dir):
         assert g.id_bi == h.id_bi.iloc[j]
         v = vincenty_m(r.latitude, r.longitude, h.latitude.iloc[j], h.longitude.iloc[j])
         assert g.distance_miles * 1609.344 == pytest.approx(v, rel=1e-4, abs=1e-6)
+
+
+def test_hydrant_counts_match_brute_force(spark, small_dir):
+    from firescope.plans import hydrants
+    hyd = hydrants.clean_hydrants(read_table(spark, small_dir, "hydrant_records"))
+    terr = read_table(spark, small_dir, "station_territories")
+    got = {r.no_cas_adm: r.nb_fire_hydrant for r in hydrants.hydrant_counts(hyd, terr).collect()}
+    h = hyd.toPandas()
+    x, y = MTM8.forward(h.longitude.to_numpy(), h.latitude.to_numpy(), NUMPY)
+    want = {}
+    for t in terr.collect():
+        rings = [[[(p.x, p.y) for p in ring[:-1]] for ring in poly] for poly in t.geometry]
+        n = sum(1 for px, py in zip(x, y) if any(even_odd_contains(px, py, r, tol=1e-4) for r in rings))
+        if n:
+            want[t.no_cas_adm] = want.get(t.no_cas_adm, 0) + n
+    assert got == want
