@@ -265,3 +265,37 @@ def test_hydrant_counts_match_brute_force(spark, small_dir):
         if n:
             want[t.no_cas_adm] = want.get(t.no_cas_adm, 0) + n
     assert got == want
+
+
+def _segments_touch(p1, p2, p3, p4):
+    def orient(a, b, c):
+        return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+    def on(a, b, p):
+        return min(a[0], b[0]) <= p[0] <= max(a[0], b[0]) and min(a[1], b[1]) <= p[1] <= max(a[1], b[1])
+
+    d1, d2, d3, d4 = orient(p3, p4, p1), orient(p3, p4, p2), orient(p1, p2, p3), orient(p1, p2, p4)
+    if ((d1 > 0 > d2) or (d1 < 0 < d2)) and ((d3 > 0 > d4) or (d3 < 0 < d4)):
+        return True
+    return ((d1 == 0 and on(p3, p4, p1)) or (d2 == 0 and on(p3, p4, p2))
+            or (d3 == 0 and on(p1, p2, p3)) or (d4 == 0 and on(p1, p2, p4)))
+
+
+def test_territory_validity_matches_python(spark, small_dir):
+    terr = read_table(spark, small_dir, "station_territories")
+    got = {r.objectid: r for r in territories.validity(terr).collect()}
+    for t in terr.collect():
+        rings = [[(p.x, p.y) for p in ring] for poly in t.geometry for ring in poly]
+        simple = True
+        for r in rings:
+            m = len(r) - 1
+            for i in range(m):
+                for j in range(i + 2, m):
+                    if i == 0 and j == m - 1 and r[0] == r[-1]:
+                        continue
+                    if _segments_touch(r[i], r[i + 1], r[j], r[j + 1]):
+                        simple = False
+        closed = all(r[0] == r[-1] for r in rings)
+        g = got[t.objectid]
+        assert (g.simple, g.closed, g.n_rings, g.n_vertices) == (simple, closed, len(rings), sum(map(len, rings)))
+    assert any(not g.simple for g in got.values())
