@@ -275,3 +275,35 @@ FIRES_PER_YEAR_BY_MONTH_SQL = (
     "SELECT desc_group_english, CAST(month(creation_date) AS INTEGER) AS month, count(*) AS n, "
     "count(DISTINCT year(creation_date)) AS years, count(*) / count(DISTINCT year(creation_date)) AS mean_per_year "
     "FROM clean GROUP BY 1, 2")
+
+# Reference SQL for the frequencies of every relabelled incident group after
+# timestamp parsing and deduplication only.
+INCIDENT_GROUP_COUNTS_SQL = r"""
+WITH dated AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(creation_date_time),
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
+    CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
+      WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank
+  FROM incident_exports
+), kept AS (
+  SELECT * FROM dated WHERE creation_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_nbr, creation_date ORDER BY source_rank, line_no) = 1
+), relabelled AS (
+  SELECT CASE description_groupe
+      WHEN '1-REPOND' THEN 'Premier répondant' WHEN 'SANS FEU' THEN 'Sans incendie'
+      WHEN 'AUTREFEU' THEN 'Autres incendies' WHEN 'INCENDIE' THEN 'Incendies de bâtiments'
+      WHEN 'FAU-ALER' THEN 'Fausses alertes/annulations' WHEN 'Alarmes-incendies' THEN 'Alarmes incendies'
+      WHEN 'New' THEN 'Noveau' ELSE description_groupe END AS description_groupe
+  FROM kept
+)
+SELECT description_groupe,
+  CASE description_groupe
+    WHEN 'Premier répondant' THEN 'First response' WHEN 'Sans incendie' THEN 'No fire'
+    WHEN 'Autres incendies' THEN 'Other fires' WHEN 'Incendies de bâtiments' THEN 'Building fire'
+    WHEN 'Fausses alertes/annulations' THEN 'False alarm/cancellation' WHEN 'Alarmes incendies' THEN 'Fire Alarm'
+    WHEN 'Noveau' THEN 'New' END AS desc_group_english,
+  count(*) AS n
+FROM relabelled GROUP BY description_groupe
+"""
