@@ -307,3 +307,38 @@ SELECT description_groupe,
   count(*) AS n
 FROM relabelled GROUP BY description_groupe
 """
+
+# Reference SQL for the null audit of the deduplicated exports.
+INCIDENT_NULL_AUDIT_SQL = r"""
+WITH dated AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(creation_date_time),
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
+    CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
+      WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank
+  FROM incident_exports
+), kept AS (
+  SELECT * FROM dated WHERE creation_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_nbr, creation_date ORDER BY source_rank, line_no) = 1
+), totals AS (
+  SELECT count(*) AS total_rows,
+    count(*) FILTER (WHERE incident_nbr IS NULL OR creation_date IS NULL OR incident_type_desc IS NULL
+      OR description_groupe IS NULL OR caserne IS NULL OR nom_ville IS NULL OR nom_arrond IS NULL
+      OR division IS NULL OR latitude IS NULL OR longitude IS NULL OR nombre_unites IS NULL) AS incomplete_rows
+  FROM kept
+), per_column AS (
+  SELECT 'incident_nbr' AS column_name, count(*) FILTER (WHERE incident_nbr IS NULL) AS null_count FROM kept
+  UNION ALL SELECT 'creation_date', count(*) FILTER (WHERE creation_date IS NULL) FROM kept
+  UNION ALL SELECT 'incident_type_desc', count(*) FILTER (WHERE incident_type_desc IS NULL) FROM kept
+  UNION ALL SELECT 'description_groupe', count(*) FILTER (WHERE description_groupe IS NULL) FROM kept
+  UNION ALL SELECT 'caserne', count(*) FILTER (WHERE caserne IS NULL) FROM kept
+  UNION ALL SELECT 'nom_ville', count(*) FILTER (WHERE nom_ville IS NULL) FROM kept
+  UNION ALL SELECT 'nom_arrond', count(*) FILTER (WHERE nom_arrond IS NULL) FROM kept
+  UNION ALL SELECT 'division', count(*) FILTER (WHERE division IS NULL) FROM kept
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL) FROM kept
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL) FROM kept
+  UNION ALL SELECT 'nombre_unites', count(*) FILTER (WHERE nombre_unites IS NULL) FROM kept
+)
+SELECT column_name, null_count, incomplete_rows, total_rows FROM per_column, totals
+"""
