@@ -135,3 +135,36 @@ def run_weather_risk_correlation(spark, base_dir: str) -> DataFrame:
     from firescope.plans.risk import combined_risk, stored_station_risk
     return risk_correlation(stored_monthly_weather(spark, base_dir),
                             combined_risk(stored_station_risk(spark, base_dir)))
+
+
+# Reference SQL (DuckDB dialect) stating the monthly weather table: header
+# found per file, fields picked by header name, then the monthly roll-up.
+MONTHLY_WEATHER_SQL = r"""
+WITH headers AS (
+  SELECT file_name, arg_min(line, line_no) AS header, min(line_no) AS header_no
+  FROM weather_lines WHERE starts_with(line, 'time,') GROUP BY file_name
+), pos AS (
+  SELECT file_name, header_no,
+    list_transform(string_split(header, ','), lambda h: string_split(trim(h), ' ')[1]) AS names
+  FROM headers
+), rows AS (
+  SELECT w.file_name, string_split(w.line, ',') AS f, p.names
+  FROM weather_lines w JOIN pos p USING (file_name) WHERE w.line_no > p.header_no
+), daily AS (
+  SELECT file_name,
+    try_strptime(trim(f[1]), '%Y-%m-%d')::DATE AS d,
+    TRY_CAST(nullif(trim(f[list_position(names, 'temperature_2m_max')]), '') AS DOUBLE) AS tmax,
+    TRY_CAST(nullif(trim(f[list_position(names, 'temperature_2m_min')]), '') AS DOUBLE) AS tmin,
+    TRY_CAST(nullif(trim(f[list_position(names, 'temperature_2m_mean')]), '') AS DECIMAL(20, 6)) AS tmean,
+    TRY_CAST(nullif(trim(f[list_position(names, 'precipitation_sum')]), '') AS DOUBLE) AS prcp,
+    TRY_CAST(nullif(trim(f[list_position(names, 'wind_speed_10m_max')]), '') AS DOUBLE) AS wind,
+    TRY_CAST(nullif(trim(f[list_position(names, 'wind_gusts_10m_max')]), '') AS DOUBLE) AS gust
+  FROM rows
+)
+SELECT file_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  max(tmax) AS temperature_max, min(tmin) AS temperature_min,
+  CAST(round_even(avg(tmean), 1) AS DOUBLE) AS temperature_mean,
+  coalesce(sum(prcp), 0.0) AS precipitation_sum, max(wind) AS wind_speed_max, max(gust) AS wind_gusts_max
+FROM daily WHERE d IS NOT NULL AND year(d) < 2025
+GROUP BY 1, 2, 3
+"""
