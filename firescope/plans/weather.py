@@ -168,3 +168,12 @@ SELECT file_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS
 FROM daily WHERE d IS NOT NULL AND year(d) < 2025
 GROUP BY 1, 2, 3
 """
+
+# Reference SQL: per file, calendar month and measure, the median over years of
+# the monthly values.
+WEATHER_SEASONAL_PROFILE_SQL = (
+    "WITH monthly AS (" + MONTHLY_WEATHER_SQL + "), long AS ("
+    " UNPIVOT monthly ON temperature_max, temperature_min, temperature_mean, precipitation_sum,"
+    " wind_speed_max, wind_gusts_max INTO NAME measure VALUE value)"
+    " SELECT file_name, month, strftime(make_date(2000, month, 1), '%B') AS month_name, measure,"
+    " quantile_cont(value, 0.5) AS median_value FROM long GROUP BY file_name, month, measure")
