@@ -177,3 +177,19 @@ WEATHER_SEASONAL_PROFILE_SQL = (
     " wind_speed_max, wind_gusts_max INTO NAME measure VALUE value)"
     " SELECT file_name, month, strftime(make_date(2000, month, 1), '%B') AS month_name, measure,"
     " quantile_cont(value, 0.5) AS median_value FROM long GROUP BY file_name, month, measure")
+
+# Reference SQL: box-plot figures of each monthly measure per file.
+WEATHER_BOX_SUMMARY_SQL = (
+    "WITH monthly AS (" + MONTHLY_WEATHER_SQL + "), long AS ("
+    " UNPIVOT monthly ON temperature_max, temperature_min, temperature_mean, precipitation_sum,"
+    " wind_speed_max, wind_gusts_max INTO NAME measure VALUE value), q AS ("
+    " SELECT file_name, measure, count(*) AS n, quantile_cont(value, 0.25) AS q1,"
+    " quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3 FROM long"
+    " WHERE value IS NOT NULL GROUP BY file_name, measure), w AS ("
+    " SELECT q.file_name, q.measure, min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_low,"
+    " max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_high"
+    " FROM long JOIN q USING (file_name, measure) WHERE value IS NOT NULL GROUP BY q.file_name, q.measure)"
+    " SELECT q.file_name, q.measure, q.n, q1, median, q3, whisker_low, whisker_high,"
+    " (SELECT count(*) FROM long l WHERE l.file_name = q.file_name AND l.measure = q.measure"
+    "  AND (l.value < w.whisker_low OR l.value > w.whisker_high)) AS n_outside"
+    " FROM q JOIN w USING (file_name, measure)")
