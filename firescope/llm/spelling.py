@@ -1,0 +1,127 @@
+"""Probability of a word's spelling, by logistic mixing of bit predictors.
+
+Five predictors guess each bit of a word from hashed contexts, the last one to
+five bytes.  Their guesses are combined as a weighted sum of log odds; how many
+contexts were seen before gates which weights apply.  The weights learn online,
+word after word, and a last table refines the mixed guess by how such guesses
+came out.  Bits follow bytes, so the product of their probabilities is a proper
+distribution over words.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+ORDERS = 5
+SLOTS = 1 << 20
+END = 0x20  # ends a word; no word holds it
+PRIOR = 0.4
+BUCKETS = 24
+#: Words with their end in one numpy pass; bounds memory.
+PASS_BYTES = 400_000
+
+
+def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte of the words and their ends: the byte, the hash of each
+    context (orders x bytes) and the word it belongs to."""
+    sizes = np.array([len(x) + 1 for x in words])
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint32)
+    word = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = np.empty((ORDERS, len(data)), np.uint32)
+    context = np.zeros(len(data), np.uint32)
+    for order in range(1, ORDERS + 1):
+        before = np.zeros(len(data), np.uint32)
+        before[order:] = data[:-order]
+        before[place < order] = 0  # before the word's start
+        context = (context + before + 1) * np.uint32(0x9E3779B1)
+        context ^= context >> np.uint32(15)
+        hashes[order - 1] = context + np.uint32(order * 0x85EBCA6B & 0xFFFFFFFF)
+    return data, hashes, word
+
+
+def _bits(data: np.ndarray, hashes: np.ndarray):
+    """Each of the eight bits with its slot for every order."""
+    for shift in range(7, -1, -1):
+        node = (data | 256) >> np.uint32(shift + 1)
+        slots = (hashes + node * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
+        yield (data >> np.uint32(shift) & 1).astype(np.int64), slots >> np.uint32(12)
+
+
+def passes(words: list[bytes]):
+    """The words in runs of bounded total length."""
+    start = size = 0
+    for at, word in enumerate(words):
+        size += len(word) + 1
+        if size >= PASS_BYTES:
+            yield words[start:at + 1]
+            start, size = at + 1, 0
+    if start < len(words):
+        yield words[start:]
+
+
+def count_bits(words: list[bytes], counts: np.ndarray) -> None:
+    """Add the words' bits to ``counts`` (2 x orders x slots)."""
+    for some in passes(words):
+        data, hashes, _ = _contexts(some)
+        for bit, slots in _bits(data, hashes):
+            for order in range(ORDERS):
+                for value in (0, 1):
+                    counts[value, order] += np.bincount(slots[order][bit == value], minlength=SLOTS).astype(np.uint32)
+
+
+class SpellingModel:
+    def __init__(self, counts: np.ndarray, sample: list[bytes]):
+        """``counts`` as from ``count_bits``; ``sample``: counted words for the mixer,
+        each judged by the counts without itself."""
+        self.odds = np.log((counts[1] + PRIOR) / (counts[0] + PRIOR)).astype(np.float32)
+        self.odds[counts.sum(0) == 0] = np.nan  # context not seen
+        self.weights = np.full((ORDERS + 1, ORDERS), 0.3)
+        self.refined = np.tile(1 / (1 + np.exp(-self._centres())), (ORDERS + 1, 1))
+        for some in passes(sample):
+            self._learn(some, counts)
+
+    @staticmethod
+    def _centres() -> np.ndarray:
+        return np.linspace(-8, 8, BUCKETS)
+
+    def _learn(self, words: list[bytes], counts: np.ndarray, batch: int = 400, rate: float = 0.02) -> None:
+        data, hashes, _ = _contexts(words)
+        rows = []
+        for bit, slots in _bits(data, hashes):
+            own = counts[:, np.arange(ORDERS)[:, None], slots].astype(np.float64)
+            own[1] -= bit
+            own[0] -= 1 - bit
+            own = np.maximum(own, 0)
+            odds = np.log((own[1] + PRIOR) / (own[0] + PRIOR))
+            rows.append(np.vstack([odds, (own.sum(0) > 0).sum(0), bit]))
+        rows = np.stack(rows, 2).reshape(ORDERS + 2, -1)  # in reading order
+        for start in range(0, rows.shape[1], batch):
+            odds, gate, bit = rows[:ORDERS, start:start + batch], rows[-2, start:start + batch].astype(int), rows[
+                -1, start:start + batch]
+            mixed = (self.weights[gate].T * odds).sum(0)
+            error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+            np.add.at(self.weights, gate, rate * (error * odds).T / 8)
+            near = self._bucket(mixed)
+            np.add.at(self.refined, (gate, near), 0.005 * (bit - self.refined[gate, near]))
+        self.refined = np.clip(self.refined, 1e-4, 1 - 1e-4)
+
+    @staticmethod
+    def _bucket(mixed: np.ndarray) -> np.ndarray:
+        return np.clip(np.rint((mixed + 8) * (BUCKETS - 1) / 16), 0, BUCKETS - 1).astype(int)
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """log10 of the probability of each word's spelling."""
+        found = []
+        for some in passes(words):
+            data, hashes, word = _contexts(some)
+            total = np.zeros(len(data))
+            for bit, slots in _bits(data, hashes):
+                odds = np.stack([self.odds[order][slots[order]] for order in range(ORDERS)])
+                seen = ~np.isnan(odds)
+                gate = seen.sum(0)
+                mixed = np.einsum("ij,ji->i", self.weights[gate], np.where(seen, odds, 0))
+                p = 0.75 / (1 + np.exp(-np.clip(mixed, -12, 12))) + 0.25 * self.refined[gate, self._bucket(mixed)]
+                total += np.log10(np.where(bit == 1, p, 1 - p))
+            found.append(np.bincount(word, total, len(some)))
+        return np.concatenate(found) if found else np.zeros(0)
