@@ -13,6 +13,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ from firescope.llm.pieces import Chunk, Pieces, escaped, states_on_path
 CHUNK = 1 << 16
 
 
+@lru_cache(1)
+def vocabulary(model_file: str) -> Pieces:
+    """One for each worker process, with the words it has met so far."""
+    return Pieces(model_file)
+
+
 def _rows(pieces: Pieces, keys: pa.Array, coded: list[bytes], names: list[str]) -> pa.RecordBatch:
     sizes = np.array([len(x) // 2 for x in coded], np.int64)
     ids = pa.array(np.frombuffer(b"".join(coded), "<u2").astype(np.int32))
@@ -46,14 +53,14 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
     result = f"key {kind}, ids array<int>, n_tokens long, decoded_crc32 long"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 yield _rows(pieces, part.column(0), [pieces.encode(x or "") for x in part.column(1).to_pylist()], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margin = Pieces(model_file).longest
+        margin = vocabulary(model_file).longest
         for batch in batches:
             for one, value in zip(batch.column(0), batch.column(1).to_pylist()):
                 value, name = escaped(value), uuid.uuid4().hex
@@ -66,7 +73,7 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
                         pa.array([stop - begin], pa.int32())], names=["doc", "key", "number", "part", "start", "stop"])
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             for x in batch.to_pylist():
                 found = Chunk(pieces, x["part"], x["start"], x["stop"]).matrix()
@@ -83,7 +90,7 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
         return pa.table({"in_doc": found["doc"], "at": found["number"], "entry": states[:-1], "goal": states[1:]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             for n, x in enumerate(batch.to_pylist()):
                 path = Chunk(pieces, x["part"], x["start"], x["stop"]).path(
@@ -95,7 +102,7 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
     def join(found: pa.Table) -> pa.Table:
         found = found.sort_by("number")
         return pa.Table.from_batches([_rows(
-            Pieces(model_file), found["key"].combine_chunks()[:1], [b"".join(found["path"].to_pylist())], names)])
+            vocabulary(model_file), found["key"].combine_chunks()[:1], [b"".join(found["path"].to_pylist())], names)])
 
     giant = F.coalesce(F.length("text") >= chunk, F.lit(False))
     chunks = store(kept.where(giant).mapInArrow(
@@ -111,7 +118,7 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
 def decoded(tokens: DataFrame, model_file: str) -> DataFrame:
     """(key, text) from (key, ids)."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             texts = [pieces.decode(np.array(x or (), "<u2").tobytes()) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["key", "text"])

@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,12 @@ class WordEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+@lru_cache(1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One for each worker process, with the words it has met so far."""
+    return WordEncoder(tokenizer_file)
+
+
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
@@ -209,7 +216,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
     equal keys stay next to each other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         first: list[int | None] = []
 
