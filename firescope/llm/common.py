@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firescope.session import shared_root
 
-#: ASCII white space; every other character belongs to a word.
-SPACE = " \t\n\x0b\f\r"
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -32,9 +29,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for null."""
-    trimmed = F.btrim(text, F.lit(SPACE))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(
-        F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, wherever the optimizer moves the
+    expression; columns named in earlier selects would be copied into filters."""
+    return F.transform(F.array(value), body)[0]
 
 
 def crc_bucket(key: Column, buckets: int) -> Column:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firescope.llm.common import table, words
+from firescope.llm.common import let, table, words
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -52,69 +52,79 @@ RULES = (
 )
 
 
-def _broken(rule: Rule) -> Column:
-    value = F.col(rule.measure).cast("double")
+def _broken(rule: Rule, measures: Column) -> Column:
+    value = measures[rule.measure]
     if rule.per:  # compared as products: no rounding at the thresholds, no division by zero
-        per = F.col(rule.per)
+        per = measures[rule.per]
         outside = (value * 1000 < per * round(rule.low * 1000)) | (value * 1000 > per * round(rule.high * 1000))
     else:
         outside = (value < rule.low) | (value > rule.high)
-    return outside & (F.col("n_words") >= rule.min_words)
+    return outside & (measures["n_words"] >= rule.min_words)
 
 
 def _covered(starts: Column) -> Column:
     """Words under windows that begin at ``starts``, each word counted once."""
     added = F.transform(starts, lambda s, k: F.least(F.lit(WINDOW), F.coalesce(s - F.get(starts, k - 1), F.lit(WINDOW))))
-    return F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x)
+    return F.aggregate(added, F.lit(0), lambda total, x: total + x)
+
+
+def _repeat_words(found: Column) -> Column:
+    """Words in windows that occur twice or more.  Equal windows meet by sorting
+    their hashes; texts without any skip that."""
+    window = lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW)])
+    windows = F.when(F.size(found) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(found) - WINDOW), window))
+
+    def starts(ordered: Column) -> Column:
+        same = lambda x, k: F.coalesce(x["h"] == F.get(ordered, k)["h"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
+
+    return let(windows, lambda hashes: F.when(
+        F.size(F.array_distinct(hashes)) < F.size(hashes),
+        let(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+            lambda ordered: let(starts(ordered), _covered))).otherwise(0))
+
+
+def _measures(text: Column, found: Column, lines: Column) -> Column:
+    measures = {
+        "n_words": F.size(found),
+        "word_chars": F.length(F.array_join(found, "")),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_exclamations": F.regexp_count(text, F.lit("!")),
+        "n_stop_words": F.size(F.filter(found, lambda w: F.lower(w).isin(STOP_WORDS))),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(found),
+    }
+    return F.struct(*[F.coalesce(x, F.lit(0)).cast("long").alias(name) for name, x in measures.items()])
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Columns ``row`` (the whole input row, so no name can clash), the
-    measures, ``base_failed``, ``failed`` (names of the broken rules) and ``kept``.
+    """Columns ``row`` (the whole input row, so no name can clash) and ``quality``:
+    the measures, ``base_failed``, ``failed`` (names of the broken rules), ``kept``.
 
     A null text counts as empty; an empty text has all counts zero and is too
     short.  Repeated rows get equal results.
     """
-    out = docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col(text), F.lit("")).alias("_text"),
-    ).select("*", words(F.col("_text")).alias("_words"),
-             F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
-    window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
-    out = out.withColumn("_windows", F.when(
-        F.size("_words") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW), window)))
-    # Equal windows meet by sorting; texts without any skip that.
-    out = out.withColumn("_sorted", F.when(
-        F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    twice = lambda x, k: F.coalesce(
-        (x["h"] == F.get("_sorted", k - 1)["h"]), F.lit(False)) | F.coalesce(
-        (x["h"] == F.get("_sorted", k + 1)["h"]), F.lit(False))
-    out = out.withColumn("_starts", F.sort_array(F.transform(F.filter("_sorted", twice), lambda x: x["i"])))
-    out = out.select(
-        "row",
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("_text", F.lit("!")).cast("long").alias("n_exclamations"),
-        F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(_covered(F.col("_starts")), F.lit(0)).cast("long").alias("n_repeat_words"),
-    )
-    broken = lambda rules: F.array_compact(F.array(*[F.when(_broken(r), F.lit(r.name)) for r in rules]))
-    return (out.withColumn("base_failed", F.size(broken(BASE_RULES)) > 0)
-            .withColumn("failed", broken(BASE_RULES + RULES))
-            .withColumn("kept", F.size("failed") == 0))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    measures = let(F.struct(words(whole).alias("words"), lines.alias("lines")),
+                   lambda x: _measures(whole, x["words"], x["lines"]))
+
+    def judged(m: Column) -> Column:
+        broken = lambda rules: F.array_compact(F.array(*[F.when(_broken(r, m), F.lit(r.name)) for r in rules]))
+        return let(broken(BASE_RULES + RULES), lambda failed: F.struct(
+            m.alias("measures"), failed.alias("failed"), (F.size(failed) == 0).alias("kept"),
+            F.arrays_overlap(failed, F.array(*[F.lit(r.name) for r in BASE_RULES])).alias("base_failed")))
+
+    return docs.select(F.struct("*").alias("row"), let(measures, judged).alias("quality"))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns as they were, that break no rule."""
-    return measured(docs, text).where("kept").select("row.*")
+    return measured(docs, text).where("quality.kept").select("row.*")
 
 
 def run_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document."""
     return measured(table(spark, folder, "documents")).select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_exclamations", "n_stop_words", "n_lines", "failed")
+        "row.doc_id", "quality.measures.*", "quality.base_failed", "quality.kept", "quality.failed")
