@@ -14,6 +14,7 @@ windows into one score.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -217,33 +218,37 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, rounds: int = 50, rid
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Scorer:
-    """A scorer from at most ``rows`` labelled documents (doc_id, toxic).
+def fit_rows(rows: list[tuple[int, int, str]]) -> Scorer:
+    """A scorer from (key, label, text) of labelled texts.
 
     Two thirds of them give a first lexicon, on whose hits in the other third the
-    logistic model is fitted; all of them give the final lexicon.  Without any
-    labelled row every text scores one half.
+    logistic model is fitted; all of them give the final lexicon.  Without any row
+    every text scores one half.
     """
+    found = [(key, label, list(set(WORDS.findall(text or "")))) for key, label, text in rows]
+    first = Scorer(*learn_terms([x for x in found if x[0] % 3]))
+    held = [x for x in rows if x[0] % 3 == 0]
+    model = fit_logistic(np.array([first.features(text) for _, _, text in held]).reshape(-1, 3),
+                         np.array([label for _, label, _ in held]))
+    del first
+    return Scorer(*learn_terms(found), model)
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Scorer:
+    """Fit on at most ``rows`` labelled documents (doc_id, toxic), in one task."""
     chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "label", "text").persist()
-    seen = sample.select("doc_id", "label", F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).collect()
-    seen = [(key, label, found or []) for key, label, found in seen]
-    first = learn_terms([x for x in seen if x[0] % 3 or len(seen) < 3])
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(*first)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([scorer.features(x) for x in batch.column(1).to_pylist()],
-                                           pa.list_(pa.float64()))], names=["label", "features"])
-
-    found = sample.where("doc_id % 3 = 0").select("label", "text").mapInArrow(
-        features, "label int, features array<double>").collect()
-    sample.unpersist()
-    model = fit_logistic(np.array([x.features for x in found]).reshape(-1, 3), np.array([x.label for x in found]))
-    return Scorer(*learn_terms(seen), model)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((x for batch in batches for x in zip(*(c.to_pylist() for c in batch.columns))), key=lambda x: x[:2])
+        scorer = fit_rows(rows)
+        yield pa.RecordBatch.from_pydict(
+            {"learned": [pickle.dumps((list(map(tuple, scorer.terms)), scorer.harmless, scorer.model))]})
+
+    learned = sample.repartition(1).mapInArrow(run, "learned binary").first()
+    terms, harmless, model = pickle.loads(learned.learned) if learned else ([], frozenset(), np.zeros(4))
+    return Scorer([Term(*x) for x in terms], harmless, model)
 
 
 def scored(docs: DataFrame, scorer: Scorer, key: str = "doc_id", text: str = "text") -> DataFrame:
