@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 local date-times as the exports write them: a 'T' or a space between
-# date and a valid clock time, optional fractional seconds, optional UTC offset.
-ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-                r"(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$")
+# date and a valid clock time, optional seconds and fraction, optional UTC offset
+# of 18 hours at most.
+ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
+                r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?$")
 
 
 def iso_calendar_date(col: Column) -> Column:

@@ -36,7 +36,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
+def connected_components(nodes: DataFrame, edges: DataFrame,
                          checkpoint: bool = True) -> DataFrame:
     """``nodes`` has column ``id``; ``edges`` columns ``u``, ``v``.  Returns
     (id, component) with component = the smallest id of the component;
@@ -47,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     if checkpoint:
         e = e.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Each round references the previous edges several times, so the
         # plan would double per round without cutting the lineage.
         e = _small_star(_large_star(e))

@@ -165,13 +165,11 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
                       F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def gaussian_kde(df: DataFrame, value: str, points: int = 200, reach: float = 10.0) -> DataFrame:
+def gaussian_kde(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced grid points from min
     to max, bandwidth s * n^(-1/5).  Equal values are collapsed to weights
-    first; each value then feeds only the grid points within ``reach``
-    bandwidths (the kernel beyond is below 1e-21 of its peak), so the work is
-    a bounded fan-out per value rather than values x grid.  Empty when s = 0
-    or n < 2."""
+    first; each different value then adds to every grid point.  Empty when
+    s = 0 or n < 2."""
     v = F.col(value).cast("double")
     vals = df.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count(F.lit(1)).alias("w"))
     stats = vals.agg(F.sum("w").alias("n"),
@@ -185,10 +183,7 @@ def gaussian_kde(df: DataFrame, value: str, points: int = 200, reach: float = 10
              .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
              .select("n", "h", "lo", "step"))
     keyed = with_scalars(vals, stats)
-    first = F.greatest(F.ceil((F.col("x") - reach * F.col("h") - F.col("lo")) / F.col("step")), F.lit(0))
-    last = F.least(F.floor((F.col("x") + reach * F.col("h") - F.col("lo")) / F.col("step")), F.lit(points - 1))
-    spread = keyed.where(first <= last).withColumn(
-        "point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    spread = keyed.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     z = (F.col("lo") + F.col("point") * F.col("step") - F.col("x")) / F.col("h")
     contrib = spread.groupBy("point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
     grid = stats.select("n", "h", "lo", "step",
@@ -247,11 +242,11 @@ def simple_ols(df: DataFrame, y: str, x: str, const_name: str = "const",
     ssr = F.greatest(F.col("syy") - b1 * F.col("sxy"), F.lit(0.0))
     dof = F.col("n") - 2
     sigma2 = F.when(dof > 0, ssr / dof)
-    se1 = F.sqrt(sigma2 / F.col("sxx"))
-    se0 = F.sqrt(sigma2 * (1.0 / n + F.col("mx") * F.col("mx") / F.col("sxx")))
-    llf = -n / 2.0 * (F.lit(math.log(2 * math.pi)) + F.log(ssr / n) + 1.0)
+    se1 = F.sqrt(F.try_divide(sigma2, F.col("sxx")))
+    se0 = F.sqrt(sigma2 * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.col("mx") * F.col("mx"), F.col("sxx"))))
+    llf = -n / 2.0 * (F.lit(math.log(2 * math.pi)) + F.log(F.try_divide(ssr, n)) + 1.0)
     r2 = F.when(F.col("syy") > 0, 1.0 - ssr / F.col("syy"))
-    f_stat = (F.col("syy") - ssr) / (ssr / dof)
+    f_stat = F.try_divide(F.col("syy") - ssr, F.try_divide(ssr, dof.cast("double")))
     model = s.select(
         "*", b0.alias("b0"), b1.alias("b1"), se0.alias("se0"), se1.alias("se1"),
         r2.alias("r_squared"), f_stat.alias("f_stat"), llf.alias("llf"),
@@ -263,7 +258,7 @@ def simple_ols(df: DataFrame, y: str, x: str, const_name: str = "const",
     model = model.withColumn("pearson_p", pearson_p(F.col("pearson_r"), F.col("n")))
 
     def term(name, coef, se):
-        t = coef / se
+        t = F.try_divide(coef, se)
         return F.struct(F.lit(name).alias("term"), coef.alias("coef"), se.alias("std_err"),
                         t.alias("t"), t_two_sided_p(t, F.col("dof")).alias("p"),
                         (coef - F.col("tq") * se).alias("ci_low"),

@@ -220,8 +220,8 @@ def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:
     from firescope.streaming import incident_ingest
 
     root = table_path(spark, "incident_stream", base_dir)
-    query = incident_ingest.start(spark, base_dir, f"{root}/table", f"{root}/checkpoint",
-                                  file_glob="incident_exports*.parquet")
+    # The table's own location, be it one file or a folder of part files.
+    query = incident_ingest.start(spark, f"{base_dir}/incident_exports.parquet", f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return incident_ingest.clean_table(spark, f"{root}/table")
 
@@ -232,7 +232,7 @@ CLEAN_INCIDENTS_SQL = r"""
 WITH dated AS (
   SELECT *,
     CASE WHEN regexp_matches(trim(creation_date_time),
-      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?$')
       THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
     CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
       WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank
@@ -282,7 +282,7 @@ INCIDENT_GROUP_COUNTS_SQL = r"""
 WITH dated AS (
   SELECT *,
     CASE WHEN regexp_matches(trim(creation_date_time),
-      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?$')
       THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
     CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
       WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank
@@ -313,7 +313,7 @@ INCIDENT_NULL_AUDIT_SQL = r"""
 WITH dated AS (
   SELECT *,
     CASE WHEN regexp_matches(trim(creation_date_time),
-      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+      '^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?$')
       THEN CAST(try_strptime(substr(trim(creation_date_time), 1, 10), '%Y-%m-%d') AS DATE) END AS creation_date,
     CASE source_file WHEN 'interventions_2005_2014.csv' THEN 1 WHEN 'interventions_2015_2022.csv' THEN 2
       WHEN 'interventions_2020_2023.csv' THEN 3 WHEN 'interventions_courant.csv' THEN 4 ELSE 5 END AS source_rank

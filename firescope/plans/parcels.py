@@ -68,7 +68,7 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
     kept = first.where(F.col("annee_cons").between(lo, hi))
     uses = use_codes.groupBy("use_code").agg(
         F.min_by(F.struct("use_description", "category"), F.col("use_description")).alias("u"))
-    muni = F.col("municipali").try_cast("double").cast("int")
+    muni = F.col("municipali").try_cast("double").try_cast("int")
     names = None
     for code, name in MUNICIPALITIES.items():
         names = F.when(muni == code, F.lit(name)) if names is None else names.when(muni == code, F.lit(name))
@@ -77,7 +77,7 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
            .withColumn("age_gr", band(F.col("bld_age"), AGE_BANDS))
            .withColumn("muni_code", muni)
            .withColumn("muni_name", names)
-           .withColumn("use_code", F.col("code_utili").try_cast("double").cast("int"))
+           .withColumn("use_code", F.col("code_utili").try_cast("double").try_cast("int"))
            .join(uses, "use_code", "left")
            .withColumn("use_des", F.col("u.use_description"))
            .withColumn("use_cat", F.col("u.category"))
@@ -214,7 +214,8 @@ def _ring_edges_min_distance(rings, px, py):
 
 def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION_TILE_M,
                      max_levels: int = 16) -> DataFrame:
-    """Least planar distance (metres) from each parcel polygon to any station.
+    """Least planar distance (metres) from each parcel polygon to any station,
+    one row per row of ``full``; null if there is no station or no polygon.
 
     Exact and without a cross join.  Stations are keyed by square tiles at
     levels of side ``tile * 4**k``.  An upper bound U comes from the first
@@ -232,10 +233,12 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
     st_levels = (st.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(max_levels - 1))))
                  .withColumn("ti", F.floor(F.col("sx") / size_of))
                  .withColumn("tj", F.floor(F.col("sy") / size_of)))
-    parcels = full.select("uev_id", F.col("geometry_mtm8").alias("g"))
+    # Parcels can share an id; rows equal in id and polygon have equal distances.
+    keyed = full.select("uev_id", F.col("geometry_mtm8").alias("g")).withColumn("parcel", F.xxhash64("uev_id", "g"))
+    parcels = keyed.dropDuplicates(["parcel"])
     pts = F.flatten(F.col("g"))
     parcels = parcels.select(
-        "uev_id", "g",
+        "parcel", "g",
         F.get(pts, 0)["x"].alias("vx"), F.get(pts, 0)["y"].alias("vy"),
         F.array_min(F.transform(pts, lambda p: p["x"])).alias("bx0"),
         F.array_min(F.transform(pts, lambda p: p["y"])).alias("by0"),
@@ -243,25 +246,25 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
         F.array_max(F.transform(pts, lambda p: p["y"])).alias("by1"))
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     bounds = []
-    open_p = parcels.select("uev_id", "vx", "vy")
+    open_p = parcels.select("parcel", "vx", "vy")
     for k, size in enumerate(sizes):
         probe = (open_p.withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
                  .withColumn("k", F.lit(k))
                  .withColumn("ti", F.floor(F.col("vx") / size) + F.col("di"))
                  .withColumn("tj", F.floor(F.col("vy") / size) + F.col("dj")))
         best = (probe.join(st_levels, ["k", "ti", "tj"])
-                .groupBy("uev_id", "k").agg(F.min(F.sqrt((F.col("vx") - F.col("sx")) ** 2
+                .groupBy("parcel", "k").agg(F.min(F.sqrt((F.col("vx") - F.col("sx")) ** 2
                                                          + (F.col("vy") - F.col("sy")) ** 2)).alias("u")))
         best = durable(best)
         bounds.append(best)
-        open_p = open_p.join(best, "uev_id", "left_anti").persist()
+        open_p = open_p.join(best, "parcel", "left_anti").persist()
         if open_p.isEmpty():
             break
     upper = bounds[0]
     for more in bounds[1:]:
         upper = upper.unionByName(more)
     # Exact distance over the stations in that level's tiles within U.
-    cand = (parcels.join(upper, "uev_id")
+    cand = (parcels.join(upper, "parcel")
             .withColumn("__s", size_of)
             .withColumn("ti", F.explode(F.sequence(F.floor((F.col("bx0") - F.col("u")) / F.col("__s")),
                                                    F.floor((F.col("bx1") + F.col("u")) / F.col("__s")))))
@@ -272,7 +275,8 @@ def station_distance(full: DataFrame, stations: DataFrame, tile: float = STATION
     measured = cand.withColumn("__edge", edge_d)
     contains = _contains_point(F.col("g"), F.col("sx"), F.col("sy"))
     dist = F.when(contains, F.lit(0.0)).otherwise(F.col("__edge"))
-    return measured.groupBy("uev_id").agg(F.min(dist).alias("distance_m"))
+    least = measured.groupBy("parcel").agg(F.min(dist).alias("distance_m"))
+    return keyed.select("uev_id", "parcel").join(least, "parcel", "left").select("uev_id", "distance_m")
 
 
 def _contains_point(rings, px, py):
@@ -288,7 +292,7 @@ def _contains_point(rings, px, py):
                    * (F.get(r, F.pmod(i + 1, n))["x"] - F.get(r, i)["x"])
                    / (F.get(r, F.pmod(i + 1, n))["y"] - F.get(r, i)["y"])), F.lit(1)).otherwise(F.lit(0)))
     odd = F.transform(rings, lambda r: crossings(r) % 2 == 1)
-    holes = F.slice(odd, 2, 1_000_000)
+    holes = F.slice(odd, 2, F.greatest(F.size(odd), F.lit(1)))
     return F.get(odd, 0) & ~F.exists(holes, lambda h: h)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firescope.session import store, table_path
+from firescope.session import folder_state, store, table_path
 from firescope.sources.tables import read_table
 
 _WRITTEN: dict[tuple[str, str], tuple[str, list[str]]] = {}
@@ -20,15 +20,16 @@ _WRITTEN: dict[tuple[str, str], tuple[str, list[str]]] = {}
 
 def stage(spark: SparkSession, name: str, base_dir: str,
           build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-    """Build, store and read back stage ``name`` for ``base_dir`` (once per
-    session; later calls read the stored table)."""
-    key = (spark.sparkContext.applicationId + ":" + name, base_dir)
+    """Build, store and read back stage ``name`` for ``base_dir``, once per session
+    and state of the input files; later calls read the stored table."""
+    state = folder_state(spark, base_dir)
+    key = (spark.sparkContext.applicationId + ":" + name, f"{base_dir} {state}")
     if key in _WRITTEN:
         path, columns = _WRITTEN[key]
         return spark.read.parquet(path).select(*columns)
     df = build()
-    out = store(df, spark, name, base_dir, partition_by=partition_by)
-    _WRITTEN[key] = (table_path(spark, name, base_dir), list(df.columns))
+    out = store(df, spark, name, base_dir, state, partition_by=partition_by)
+    _WRITTEN[key] = (table_path(spark, name, base_dir, state), list(df.columns))
     return out
 
 

@@ -111,7 +111,7 @@ def diff_in_diff(groups: DataFrame, fires_cells: DataFrame, clean: DataFrame) ->
     sigma2 = F.when(dof > 0, ss / dof)
 
     def inv(a, b):
-        return 1.0 / F.col(f"n{a}{b}")
+        return F.try_divide(F.lit(1.0), F.col(f"n{a}{b}"))
 
     terms = {
         "intercept": (F.col("m00"), inv(0, 0), ["00"]),
@@ -127,7 +127,7 @@ def diff_in_diff(groups: DataFrame, fires_cells: DataFrame, clean: DataFrame) ->
             cond = F.col(f"n{k}") > 0
             ok = cond if ok is None else ok & cond
         se = F.sqrt(sigma2 * w)
-        t = coef / se
+        t = F.try_divide(coef, se)
         structs.append(F.struct(F.lit(name).alias("term"), F.when(ok, coef).alias("coef"),
                                 F.when(ok, se).alias("std_err"), F.when(ok, t).alias("t"),
                                 F.when(ok, t_two_sided_p(t, dof)).alias("p")))

@@ -43,10 +43,10 @@ def simple_territories(territories: DataFrame) -> DataFrame:
 
 
 def territory_areas(territories: DataFrame) -> DataFrame:
-    """Area in km² (two decimals) of each territory with only simple rings."""
+    """The layer of territories with only simple rings: area in km² (two decimals) and geometry."""
     return simple_territories(territories).select(
         "objectid", "no_cas_adm", "nom_cas_ad",
-        round_half_even(multipolygon_area(F.col("geometry")) / 1e6, 2).alias("area_sq_km"))
+        round_half_even(multipolygon_area(F.col("geometry")) / 1e6, 2).alias("area_sq_km"), "geometry")
 
 
 def station_areas(areas: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def stored_station_areas(spark, base_dir: str) -> DataFrame:
 
 def run_territory_areas(spark, base_dir: str) -> DataFrame:
     stored_station_areas(spark, base_dir)
-    return stored_territory_areas(spark, base_dir)
+    return stored_territory_areas(spark, base_dir).drop("geometry")
 
 
 def run_territory_validity(spark, base_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def winsorized(monthly: DataFrame, share: float = 0.01) -> DataFrame:
     out = monthly.join(wide, "file_name", "left")
     cols = []
     for m in TAIL_MEASURES:
-        cols.append(F.least(F.greatest(F.col(m), F.col(f"{m}_lo")), F.col(f"{m}_hi")).alias(m))
+        clamped = F.least(F.greatest(F.col(m), F.col(f"{m}_lo")), F.col(f"{m}_hi"))
+        cols.append(F.when(F.col(m).isNotNull(), clamped).alias(m))  # least and greatest skip nulls
     return out.select("file_name", "year", "month", *cols)
 
 

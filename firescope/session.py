@@ -46,6 +46,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="firescope-")
         spark.conf.set(CHECKPOINT_KEY, root)
@@ -61,6 +63,19 @@ def input_key(*paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and times of the tables in ``folder``, files or folders of
+    part files, as a short key that changes with them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = []
+    for entry in system.listStatus(path):
+        parts = system.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+        state += sorted(f"{x.getPath()} {x.getLen()} {x.getModificationTime()}" for x in parts)
+    return hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Location of a stored table ``name`` computed from ``inputs`` by this
     application.  The application id is part of the path, so replacing a
