@@ -224,6 +224,33 @@ def chi2_phi_2x2(df: DataFrame, a: Column, b: Column) -> DataFrame:
                     F.when(ok, phi).alias("phi"))
 
 
+def contingency_test(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Chi-square test of independence over every value of two columns; rows
+    with a null in either play no part.  One row per cell, empty ones included:
+    row, col, observed, expected; chi2, dof and p repeat on each.  A single
+    degree of freedom takes Yates' correction; with none, chi2 is 0 and p is 1."""
+    seen = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(
+        F.count(F.lit(1)).alias("observed"))
+    rows = seen.groupBy(row).agg(F.sum("observed").alias("__row_n"))
+    cols = seen.groupBy(col).agg(F.sum("observed").alias("__col_n")).agg(
+        F.collect_list(F.struct(col, "__col_n")).alias("__cols"), F.sum("__col_n").alias("__n"),
+        F.count(F.lit(1)).alias("__n_cols"))
+    frame = with_scalars(rows, cols).select(row, "__row_n", "__n", "__n_cols", F.inline("__cols"))
+    cells = frame.join(seen, [row, col], "left").select(
+        row, col, F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+        (F.col("__row_n").cast("double") * F.col("__col_n") / F.col("__n")).alias("expected"), "__n_cols")
+    off = F.abs(F.col("observed") - F.col("expected"))
+    model = cells.agg(
+        F.sum(off * off / F.col("expected")).alias("plain"),
+        F.sum(F.pow(F.greatest(off - 0.5, F.lit(0.0)), 2) / F.col("expected")).alias("corrected"),
+        ((F.count(F.lit(1)) / F.max("__n_cols") - 1) * (F.max("__n_cols") - 1)).cast("int").alias("dof"))
+    model = model.select("dof", F.when(F.col("dof") == 0, 0.0).when(F.col("dof") == 1, F.col("corrected"))
+                         .otherwise(F.col("plain")).alias("chi2"))
+    model = model.select("chi2", "dof", F.when(F.col("dof") == 0, 1.0).otherwise(
+        chi2_upper_p(F.col("chi2"), F.col("dof"))).alias("p"))
+    return with_scalars(cells.drop("__n_cols"), model)
+
+
 def simple_ols(df: DataFrame, y: str, x: str, const_name: str = "const",
                x_name: str | None = None) -> DataFrame:
     """OLS of y on an intercept and x.  One row per term with coef, std_err, t,

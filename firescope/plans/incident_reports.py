@@ -9,6 +9,7 @@ repeating the spatial join; filters on year prune partitions.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.window import Window
 from firescope.functions.dates import month_name
 from firescope.functions.geo import lonlat_to_mtm8, mtm8_to_lonlat
 from firescope.operators.spatial_join import point_in_polygon_join
-from firescope.operators.stats import box_summary, describe, gaussian_kde, histogram
+from firescope.operators.stats import box_summary, contingency_test, describe, gaussian_kde, histogram
 from firescope.plans.incidents import CLEAN_COLUMNS, stored_clean_incidents
 from firescope.plans.risk import station_month_panel
 from firescope.plans.stages import raw, stage
@@ -27,6 +28,8 @@ TILE_METRES = 1000.0
 # Points closer than this to a territory edge (metres) count as on it.
 EDGE_TOLERANCE_M = 1e-4
 SEVERITY_BIN_WIDTH = 14.9
+# Fire categories in the order that reports list them.
+CATEGORY_ORDER = ["Other fires", "Building fire"]
 
 
 def with_mtm8(points: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
@@ -122,6 +125,39 @@ def fires_per_year_by_month(clean: DataFrame) -> DataFrame:
             .withColumn("mean_per_year", F.col("n") / F.col("years")))
 
 
+def fire_report_slices(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """Fires, yearly mean and median units for every choice of year, month,
+    category and territory, each one member or null for all: any filter of the
+    reports is one row.
+
+    A fire counts once per territory number that contains it, and once under all.
+    Equal fires are counted before the choices multiply them."""
+    when = [F.year("creation_date").alias("year"), F.month("creation_date").alias("month")]
+    fields = ["desc_group_english", "nombre_unites"]
+    inside = (fact.where(F.col("no_cas_adm").isNotNull()).select("incident_nbr", "creation_date", "no_cas_adm", *fields)
+              .distinct().select("no_cas_adm", *when, *fields))
+    fires = inside.unionByName(clean.select(F.lit(None).cast("int").alias("no_cas_adm"), *when, *fields))
+    counted = fires.groupBy("no_cas_adm", "year", "month", *fields).agg(F.count(F.lit(1)).alias("fires"))
+    choices = [[c for c, taken in zip(("year", "month", "desc_group_english"), mask) if taken]
+               for mask in product((False, True), repeat=3)]
+    slices = counted.groupingSets(
+        [["no_cas_adm", *chosen] for chosen in choices], "no_cas_adm", "year", "month", "desc_group_english"
+    ).agg(F.sum("fires").alias("n"), F.count_distinct(F.col("year") + 0).alias("years"),
+          F.percentile("nombre_unites", F.lit(0.5), F.col("fires")).alias("median_units"))
+    order = F.coalesce(F.array_position(F.array(*map(F.lit, CATEGORY_ORDER)), F.col("desc_group_english")), F.lit(0))
+    return slices.select(
+        "year", "month", "desc_group_english", "no_cas_adm", order.cast("int").alias("category_order"), "n", "years",
+        (F.col("n") / F.col("years")).alias("mean_per_year"), "median_units"
+    ).orderBy(*[F.asc_nulls_first(c) for c in ("no_cas_adm", "year", "month", "category_order")])
+
+
+def station_severity_test(clean: DataFrame, high_above: int = 4) -> DataFrame:
+    """Do some stations face more severe fires than chance explains?  Chi-square
+    test of station against severity, high where more than ``high_above`` units went."""
+    severity = F.when(F.col("nombre_unites") > high_above, "high").otherwise("low")
+    return contingency_test(clean.select("caserne", severity.alias("severity")), "caserne", "severity")
+
+
 def units_fixed_bins(clean: DataFrame, width: float = SEVERITY_BIN_WIDTH) -> DataFrame:
     b = F.floor(F.col("nombre_unites") / F.lit(width)).cast("int")
     return (clean.groupBy("desc_group_english", b.alias("bin_index"))
@@ -281,3 +317,11 @@ def run_severity_kde(spark, base_dir: str) -> DataFrame:
 
 def run_incident_density_surface(spark, base_dir: str) -> DataFrame:
     return density_surface(_clean(spark, base_dir))
+
+
+def run_fire_report_slices(spark, base_dir: str) -> DataFrame:
+    return fire_report_slices(stored_clean_incidents(spark, base_dir), stored_fact(spark, base_dir))
+
+
+def run_station_severity_test(spark, base_dir: str) -> DataFrame:
+    return station_severity_test(stored_clean_incidents(spark, base_dir))

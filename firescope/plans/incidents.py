@@ -178,6 +178,23 @@ def null_audit_of(consolidated: DataFrame) -> DataFrame:
         "__incomplete as incomplete_rows", "__total as total_rows")
 
 
+def repair_list(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
+    """Consolidated incidents that cleaning loses to missing fields: the names of
+    those fields and the first other copy of the incident that has them all.
+    One aggregate per incident decides both, so copies combine before the shuffle."""
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in AUDIT_COLUMNS])
+    copies = with_creation_date(exports).where(F.col("creation_date").isNotNull()).select(
+        *KEY, source_rank(F.col("source_file"), order).alias("source_rank"), "line_no", "source_file",
+        missing.alias("missing"))
+    place = ["source_rank", "line_no", "source_file"]
+    best = copies.groupBy(*KEY).agg(
+        F.min(F.struct(*place, "missing")).alias("kept"),
+        F.min(F.when(F.col("missing") == "", F.struct(*place))).alias("repair"))
+    return best.where("kept.missing != ''").select(
+        *KEY, "kept.source_file", "kept.line_no", "kept.missing",
+        F.col("repair.source_file").alias("repair_file"), F.col("repair.line_no").alias("repair_line_no"))
+
+
 # ---------------------------------------------------------------------------
 # Runs over a folder of raw tables.
 
@@ -213,6 +230,11 @@ def run_incident_null_audit(spark, base_dir: str) -> DataFrame:
     return null_audit_of(stored_consolidated(spark, base_dir))
 
 
+def run_incident_repair_list(spark, base_dir: str) -> DataFrame:
+    from firescope.plans.stages import raw
+    return repair_list(raw(spark, base_dir, "incident_exports"))
+
+
 def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:
     """Ingest the exports of ``base_dir`` as a file stream into the clean
     table (resuming from its checkpoint), then read the table."""
