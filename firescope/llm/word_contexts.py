@@ -1,0 +1,145 @@
+"""Counts of word runs in training texts, and the mixing of what they predict.
+
+Three predictors guess each word of a text: its share of all words, its share
+after the word before, and its share after the two words before.  How often those
+contexts were seen chooses the weights of the mixture.  Weights depend on the
+context alone and add up to one, so the mixture is a proper distribution.
+
+Runs are counted by 64-bit keys.  A block sends its different keys packed, one
+piece for each range of keys, and gets their counts back in the same order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Classes of how often a context was seen, and of the ratio of two guesses.
+SEEN, RATIOS = 8, 32
+LOWEST, STEP = -5, 1.25  # log2 of the ratio in class 1, and between classes
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the bytes of equal rank together."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    key = (left * np.uint64(0x9E3779B97F4A7C15)) ^ (right + np.uint64(0xC2B2AE3D27D4EB4F))
+    key = (key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return key ^ (key >> np.uint64(29))
+
+
+def run_keys(words: list[bytes], tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys of the runs of two words and then of three that end at each token.  The
+    end of a text comes before the next one's first word, which has no run of three."""
+    own = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[tokens]
+    before = np.roll(own, 1)
+    before[:1] = xxhash.xxh64_intdigest(b"")
+    two = _joined(before, own)
+    three = _joined(np.roll(two, 1), own)
+    three[starts] = two[starts]
+    return np.concatenate([two, three])
+
+
+def run_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(for_block, runs): the training counts of each block's different run keys, in
+    the order of the keys, as pieces (part, size, counts)."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"])
+                tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(sizes.sum()), "zstd"), "<i4")
+                starts = np.cumsum(sizes) - sizes
+                trained = np.repeat(~np.array(row["held_out"], bool), sizes)
+                second = trained.copy()
+                second[starts] = False
+                found, place = np.unique(run_keys(row["words"], tokens, starts), return_inverse=True)
+                count = np.bincount(place, np.concatenate([trained, second]), len(found)).astype(np.uint32)
+                limits = [np.uint64((n << 64) // ranges) for n in range(1, ranges)]
+                cuts = [0, *np.searchsorted(found, np.array(limits, np.uint64)), len(found)]
+                for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                    if end > start:
+                        steps = np.diff(found[start:end], prepend=np.uint64(0))
+                        yield pa.RecordBatch.from_pydict({
+                            "part": pa.array([part], pa.int32()), "block": [row["block"]],
+                            "size": pa.array([end - start], pa.int64()), "keys": [pack(steps)],
+                            "counts": [pack(count[start:end])]})
+
+    def add(pieces: pa.Table) -> pa.Table:
+        rows = pieces.to_pylist()
+        found = np.concatenate([np.cumsum(unpack(x["keys"], x["size"], np.uint64), dtype=np.uint64) for x in rows])
+        count = np.concatenate([unpack(x["counts"], x["size"], np.uint32) for x in rows])
+        _, place = np.unique(found, return_inverse=True)
+        total = np.minimum(np.bincount(place, count), 2**32 - 1).astype(np.uint32)[place]
+        ends = np.cumsum([x["size"] for x in rows])
+        return pa.table({"for_block": pieces["block"], "part": pieces["part"], "size": pieces["size"],
+                         "counts": pa.array([pack(total[end - x["size"]:end]) for x, end in zip(rows, ends)], pa.binary())})
+
+    sent = blocks.select("block", "words", "tokens", "held_out", "sizes").mapInArrow(
+        keys, "part int, block string, size long, keys binary, counts binary")
+    counted = sent.groupBy("part").applyInArrow(add, "for_block string, part int, size long, counts binary")
+    return counted.groupBy("for_block").agg(F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("runs"))
+
+
+def counts_in_order(words: list[bytes], tokens: np.ndarray, starts: np.ndarray, runs: list[dict]) -> np.ndarray:
+    """Training counts of the runs of two (first row) and three words at each token."""
+    count = np.concatenate([unpack(x["counts"], x["size"], np.uint32) for x in runs])
+    _, place = np.unique(run_keys(words, tokens, starts), return_inverse=True)
+    two, three = count[place].reshape(2, -1)
+    three[starts] = 0
+    return np.stack([two, three])
+
+
+def guesses(single: np.ndarray, runs: np.ndarray, starts: np.ndarray, texts: int, own: np.ndarray | int = 0):
+    """Shares of each token after one and two words, and the class of its contexts.
+    ``single`` has each token's own count, ``texts`` is the number of training
+    texts; ``own`` is 1 where the token itself was counted and is to be left out."""
+    one = np.roll(single, 1)
+    one[starts] = texts
+    two = np.roll(runs[0], 1).astype(np.int64)
+    two[starts] = 0
+    contexts = np.maximum(np.stack([one, two]) - own, 0)
+    held = np.maximum(runs.astype(np.int64) - own, 0)
+    share = np.minimum(held / np.maximum(contexts, 1), 1.0) * (contexts > 0)
+    seen = np.where(contexts > 0, np.minimum(1 + np.log2(np.maximum(contexts, 1)).astype(int) // 2, SEEN - 1), 0)
+    return share, seen[0] * SEEN + seen[1]
+
+
+def ratio_cells(base: np.ndarray, share: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """One number for the class of the contexts and of both ratios to the base guess."""
+    ratio = np.log2(np.maximum(share, 1e-300) / np.maximum(base, 1e-300))
+    step = np.where(share > 0, np.clip(np.rint((ratio - LOWEST) / STEP) + 1, 1, RATIOS - 1), 0).astype(np.int64)
+    return (seen * RATIOS + step[0]) * RATIOS + step[1]
+
+
+def fit_weights(cells: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """Weights (context classes x predictors) under which the counted tokens are
+    likeliest, by expectation maximisation."""
+    level = np.append(0, 2.0 ** (LOWEST + STEP * np.arange(RATIOS - 1)))
+    total = np.zeros(SEEN * SEEN * RATIOS * RATIOS)
+    total[cells] = counts
+    total = total.reshape(SEEN * SEEN, -1)
+    ratio = np.stack([np.ones(RATIOS * RATIOS), np.repeat(level, RATIOS), np.tile(level, RATIOS)])
+    gate = np.arange(SEEN * SEEN)
+    usable = np.stack([gate >= 0, gate >= SEEN, gate % SEEN > 0], 1)  # an unseen context guesses nothing
+    weights = usable / usable.sum(1, keepdims=True)
+    for _ in range(rounds):
+        part = total / (weights @ ratio)
+        weights = weights * (part @ ratio.T)
+        weights[:, 0] += 1  # as if one more token had told for the plain share
+        weights /= weights.sum(1, keepdims=True)
+    return weights

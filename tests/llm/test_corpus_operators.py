@@ -101,6 +101,26 @@ def test_language_scores(spark):
         assert (r.n_tokens, r.n_known) == (len(found), sum(w in count for w in found)) and r.score < 0
 
 
+def test_word_order_changes_the_language_score(spark):
+    rng = np.random.default_rng(4)
+    follows = {f"w{i}": [f"w{x}" for x in rng.choice(60, 2)] for i in range(60)}
+    texts = []
+    for _ in range(300):
+        text = [f"w{rng.integers(60)}"]
+        while len(text) < 40:
+            text.append(follows[text[-1]][rng.integers(2)])
+        texts.append(text)
+    held = texts[-20:]
+    rows = [(i, " ".join(x), i >= 280) for i, x in enumerate(texts)]
+    rows += [(1000 + i, " ".join(rng.permutation(x)), True) for i, x in enumerate(held)]
+    got = {r.key: r for r in language_model.scored(
+        spark.createDataFrame(rows, "key long, text string, held_out boolean").repartition(3)).collect()}
+    for i in range(20):
+        told, shuffled = got[280 + i], got[1000 + i]
+        assert told.base_score == pytest.approx(shuffled.base_score) and told.score > shuffled.score + 10
+        assert told.score > -0.6 * 41  # two followers each: about 0.3 a word
+
+
 def test_page_text(spark):
     html = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav class=menu><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Big &amp; bold</h1><p>First\n part.<p>Second<br>"
