@@ -1,7 +1,7 @@
 """Probability of a word's spelling, by logistic mixing of bit predictors.
 
-Five predictors guess each bit of a word from hashed contexts, the last one to
-five bytes.  Their guesses are combined as a weighted sum of log odds; how many
+Five predictors guess each bit of a word from its context, the last one to five
+bytes.  Their guesses are combined as a weighted sum of log odds; how many
 contexts were seen before gates which weights apply.  The weights learn online,
 word after word, and a last table refines the mixed guess by how such guesses
 came out.  Bits follow bytes, so the product of their probabilities is a proper
@@ -13,39 +13,43 @@ from __future__ import annotations
 import numpy as np
 
 ORDERS = 5
-SLOTS = 1 << 20
 END = 0x20  # ends a word; no word holds it
 PRIOR = 0.4
 BUCKETS = 24
 #: Words with their end in one numpy pass; bounds memory.
 PASS_BYTES = 400_000
+BYTE = np.uint64(255)
+
+
+def _mixed(key: np.ndarray) -> np.ndarray:
+    """Spread keys evenly; different keys stay different."""
+    key = (key ^ (key >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    key = (key ^ (key >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return key ^ (key >> np.uint64(31))
 
 
 def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the words and their ends: the byte, the hash of each
-    context (orders x bytes) and the word it belongs to."""
+    """For each byte of the words and their ends: the byte, the key of each context
+    (orders x bytes, the lowest byte free) and the word it belongs to."""
     sizes = np.array([len(x) + 1 for x in words])
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint32)
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), sizes)
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashes = np.empty((ORDERS, len(data)), np.uint32)
-    context = np.zeros(len(data), np.uint32)
+    keys = np.empty((ORDERS, len(data)), np.uint64)
+    context = np.zeros(len(data), np.uint64)
     for order in range(1, ORDERS + 1):
-        before = np.zeros(len(data), np.uint32)
+        before = np.zeros(len(data), np.uint64)
         before[order:] = data[:-order]
         before[place < order] = 0  # before the word's start
-        context = (context + before + 1) * np.uint32(0x9E3779B1)
-        context ^= context >> np.uint32(15)
-        hashes[order - 1] = context + np.uint32(order * 0x85EBCA6B & 0xFFFFFFFF)
-    return data, hashes, word
+        context = context << np.uint64(8) | before
+        keys[order - 1] = _mixed(context + np.uint64(order << 48)) & ~BYTE
+    return data, keys, word
 
 
-def _bits(data: np.ndarray, hashes: np.ndarray):
-    """Each of the eight bits with its slot for every order."""
+def _bits(data: np.ndarray):
+    """Each of the eight bits with the bits of its byte before it, from 1 on."""
     for shift in range(7, -1, -1):
-        node = (data | 256) >> np.uint32(shift + 1)
-        slots = (hashes + node * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
-        yield (data >> np.uint32(shift) & 1).astype(np.int64), slots >> np.uint32(12)
+        yield (data >> np.uint64(shift) & np.uint64(1)).astype(np.int64), (data | np.uint64(256)) >> np.uint64(shift + 1)
 
 
 def passes(words: list[bytes]):
@@ -60,36 +64,89 @@ def passes(words: list[bytes]):
         yield words[start:]
 
 
-def count_bits(words: list[bytes], counts: np.ndarray) -> None:
-    """Add the words' bits to ``counts`` (2 x orders x slots)."""
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the counts (... x keys) of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+    return keys[starts], np.add.reduceat(counts[..., order], starts, axis=-1) if len(keys) else counts
+
+
+def count_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the contexts with the byte that follows, and how often each occurs."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for some in passes(words):
-        data, hashes, _ = _contexts(some)
-        for bit, slots in _bits(data, hashes):
-            for order in range(ORDERS):
-                for value in (0, 1):
-                    counts[value, order] += np.bincount(slots[order][bit == value], minlength=SLOTS).astype(np.uint32)
+        data, keys, _ = _contexts(some)
+        found.append(np.unique(keys | data, return_counts=True))
+    return summed(*map(np.concatenate, zip(*found)))
+
+
+def count_bits(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From all bytes that follow some contexts: the key of each bit's context, and
+    how often the bit was 0 and 1 (2 x keys)."""
+    found = []
+    for bit, node in _bits(keys & BYTE):
+        found.append((keys & ~BYTE | node, np.stack([counts * (1 - bit), counts * bit])))
+    return summed(np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found], axis=1))
+
+
+class BitCounts:
+    """Counts by key, in a table with room for all of them.  A slot holds half of the
+    mixed key to tell whose it is; keys that want a taken slot use the next free one."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        """``keys`` are different; ``counts`` is 2 x keys."""
+        mixed = _mixed(keys)
+        order = np.argsort(mixed)
+        mixed = mixed[order]
+        self.size = np.uint64(len(keys) * 3 // 2 + 1)
+        number = np.arange(len(keys))
+        slots = number + np.maximum.accumulate(self._home(mixed) - number) if len(keys) else number
+        room = max(int(self.size), int(slots[-1]) + 1 if len(keys) else 0) + 1  # the last slot stays free
+        self.checks = np.zeros(room, np.uint32)
+        self.counts = np.zeros((room, 2), np.uint32)
+        self.checks[slots] = mixed.astype(np.uint32)
+        self.counts[slots] = np.minimum(counts[:, order], 2**32 - 1).T
+
+    def _home(self, mixed: np.ndarray) -> np.ndarray:
+        return ((mixed >> np.uint64(32)) * self.size >> np.uint64(32)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Counts of each key (keys x 2), zeros for those not counted."""
+        mixed = _mixed(keys)
+        slots, checks = self._home(mixed), mixed.astype(np.uint32)
+        out = self.counts[slots]
+        left = np.flatnonzero((self.checks[slots] != checks) & out.any(1))
+        out[self.checks[slots] != checks] = 0
+        while len(left):
+            slots[left] += 1
+            at = slots[left]
+            held, same = self.counts[at], self.checks[at] == checks[left]
+            out[left[same]] = held[same]
+            left = left[~same & held.any(1)]
+        return out
 
 
 class SpellingModel:
-    def __init__(self, counts: np.ndarray, sample: list[bytes]):
-        """``counts`` as from ``count_bits``; ``sample``: counted words for the mixer,
-        each judged by the counts without itself."""
-        self.odds = np.log((counts[1] + PRIOR) / (counts[0] + PRIOR)).astype(np.float32)
-        self.odds[counts.sum(0) == 0] = np.nan  # context not seen
+    def __init__(self, counts: BitCounts):
+        self.counts = counts
         self.weights = np.full((ORDERS + 1, ORDERS), 0.3)
         self.refined = np.tile(1 / (1 + np.exp(-self._centres())), (ORDERS + 1, 1))
-        for some in passes(sample):
-            self._learn(some, counts)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Adapt the mixer to counted words, each judged by the counts without itself."""
+        for some in passes(words):
+            self._learn(some)
 
     @staticmethod
     def _centres() -> np.ndarray:
         return np.linspace(-8, 8, BUCKETS)
 
-    def _learn(self, words: list[bytes], counts: np.ndarray, batch: int = 400, rate: float = 0.02) -> None:
-        data, hashes, _ = _contexts(words)
+    def _learn(self, words: list[bytes], batch: int = 400, rate: float = 0.02) -> None:
+        data, keys, _ = _contexts(words)
         rows = []
-        for bit, slots in _bits(data, hashes):
-            own = counts[:, np.arange(ORDERS)[:, None], slots].astype(np.float64)
+        for bit, node in _bits(data):
+            own = self.counts.find((keys | node).reshape(-1)).T.reshape(2, ORDERS, -1).astype(np.float64)
             own[1] -= bit
             own[0] -= 1 - bit
             own = np.maximum(own, 0)
@@ -114,13 +171,13 @@ class SpellingModel:
         """log10 of the probability of each word's spelling."""
         found = []
         for some in passes(words):
-            data, hashes, word = _contexts(some)
+            data, keys, word = _contexts(some)
             total = np.zeros(len(data))
-            for bit, slots in _bits(data, hashes):
-                odds = np.stack([self.odds[order][slots[order]] for order in range(ORDERS)])
-                seen = ~np.isnan(odds)
-                gate = seen.sum(0)
-                mixed = np.einsum("ij,ji->i", self.weights[gate], np.where(seen, odds, 0))
+            for bit, node in _bits(data):
+                held = self.counts.find((keys | node).reshape(-1)).astype(np.float32)
+                odds = np.log((held[:, 1] + PRIOR) / (held[:, 0] + PRIOR)).reshape(ORDERS, -1)
+                gate = held.any(1).reshape(ORDERS, -1).sum(0)
+                mixed = np.einsum("ij,ji->i", self.weights[gate], odds)
                 p = 0.75 / (1 + np.exp(-np.clip(mixed, -12, 12))) + 0.25 * self.refined[gate, self._bucket(mixed)]
                 total += np.log10(np.where(bit == 1, p, 1 - p))
             found.append(np.bincount(word, total, len(some)))

@@ -9,8 +9,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from firescope.llm import (html_blocks, language_model, mixing, page_text, piece_tokens, pieces, quality, simhash, tokens,
-                           toxicity, urls, vectors)
+from firescope.llm import (html_blocks, language_model, mixing, page_text, piece_tokens, pieces, quality, simhash, spelling,
+                           tokens, toxicity, urls, vectors)
 from firescope.llm.common import new_folder
 
 ODD_TEXTS = [None, "", " \n\t", "one", "a b c d e f g h i j k", "The same five words here. " * 40,
@@ -121,6 +121,15 @@ def test_word_order_changes_the_language_score(spark):
         assert told.score > -0.6 * 41  # two followers each: about 0.3 a word
 
 
+def test_spelling_contexts_are_counted_apart():
+    rng = np.random.default_rng(5)
+    words = ["".join(x).encode() for x in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (200_000, 8))]
+    keys, counts = spelling.count_bits(*spelling.count_bytes(words))
+    table = spelling.BitCounts(keys, counts)
+    assert len(keys) > 5 << 20 and (table.find(keys) == counts.T).all()
+    assert not table.find(keys[::50] ^ np.uint64(1 << 40)).any()
+
+
 def test_page_text(spark):
     html = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav class=menu><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Big &amp; bold</h1><p>First\n part.<p>Second<br>"
