@@ -130,6 +130,16 @@ def test_spelling_contexts_are_counted_apart():
     assert not table.find(keys[::50] ^ np.uint64(1 << 40)).any()
 
 
+def test_spelling_weights_learn_from_all_words(spark):
+    rows = spark.range(25_000, numPartitions=1).selectExpr("cast(sha2(string(id), 256) as binary) word", "1L count")
+    words = [bytes(x.word[:9]) for x in rows.collect()]
+    model = language_model.fit_spelling(rows.selectExpr("substring(word, 1, 9) word", "count"))
+    whole = spelling.SpellingModel(model.counts)
+    for start in range(0, len(words), 10_000):  # as Arrow batches come
+        whole.learn(words[start:start + 10_000])
+    assert np.allclose(model.weights, whole.weights) and np.allclose(model.refined, whole.refined)
+
+
 def test_page_text(spark):
     html = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav class=menu><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Big &amp; bold</h1><p>First\n part.<p>Second<br>"
