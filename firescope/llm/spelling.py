@@ -130,6 +130,7 @@ class BitCounts:
 class SpellingModel:
     def __init__(self, counts: BitCounts):
         self.counts = counts
+        self.learned = 0  # bits so far
         self.weights = np.full((ORDERS + 1, ORDERS), 0.3)
         self.refined = np.tile(1 / (1 + np.exp(-self._centres())), (ORDERS + 1, 1))
 
@@ -142,7 +143,7 @@ class SpellingModel:
     def _centres() -> np.ndarray:
         return np.linspace(-8, 8, BUCKETS)
 
-    def _learn(self, words: list[bytes], batch: int = 400, rate: float = 0.02) -> None:
+    def _learn(self, words: list[bytes], least: int = 400, rate: float = 0.02) -> None:
         data, keys, _ = _contexts(words)
         rows = []
         for bit, node in _bits(data):
@@ -153,14 +154,21 @@ class SpellingModel:
             odds = np.log((own[1] + PRIOR) / (own[0] + PRIOR))
             rows.append(np.vstack([odds, (own.sum(0) > 0).sum(0), bit]))
         rows = np.stack(rows, 2).reshape(ORDERS + 2, -1)  # in reading order
-        for start in range(0, rows.shape[1], batch):
+        start = 0
+        while start < rows.shape[1]:
+            batch = max(least, self.learned // 64)  # steps follow the mean of ever more bits
             odds, gate, bit = rows[:ORDERS, start:start + batch], rows[-2, start:start + batch].astype(int), rows[
                 -1, start:start + batch]
             mixed = (self.weights[gate].T * odds).sum(0)
             error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            np.add.at(self.weights, gate, rate * (error * odds).T / 8)
-            near = self._bucket(mixed)
-            np.add.at(self.refined, (gate, near), 0.005 * (bit - self.refined[gate, near]))
+            share = least / max(least, len(bit))
+            for order in range(ORDERS):
+                self.weights[:, order] += share * rate / 8 * np.bincount(gate, error * odds[order], ORDERS + 1)
+            cell = gate * BUCKETS + self._bucket(mixed)
+            self.refined += share * 0.005 * np.bincount(cell, bit - self.refined.ravel()[cell], self.refined.size).reshape(
+                self.refined.shape)
+            self.learned += len(bit)
+            start += batch
         self.refined = np.clip(self.refined, 1e-4, 1 - 1e-4)
 
     @staticmethod
