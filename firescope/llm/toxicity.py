@@ -53,8 +53,10 @@ class Term(NamedTuple):
 
 
 def allowed_edits(term: str, prefix: bool) -> int:
-    """Short terms and beginnings match exactly: one edit makes other words of them."""
-    return 0 if prefix or len(term) < 5 else 1 if len(term) < 9 else 2
+    """Short terms match exactly: one edit makes other words of them.  A beginning
+    stands for many words, so it has to be longer for an edit.  Two neighbouring
+    letters that changed places are one edit."""
+    return int(len(term) > 7) if prefix else 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
 class Lexicon:
@@ -78,38 +80,51 @@ class Lexicon:
                 node = self.next[node][letter]
                 self.most[node] = max(self.most[node], edits)
             self.terms[node].append((term, edits))
-        start = ((0, 0),)  # the first letter of a misspelled term is right
+        start = ((0, "", 0),)  # the first letter of a misspelled term is right
         self.states = {start: 0}
         self.sets = [start]
         self.moves: list[dict[str, int]] = [{}]
         self.found = [self._value(start, False)]
         self.begun = [self._value(start, True)]
 
-    def _closed(self, reached: dict[int, int]) -> tuple[tuple[int, int], ...]:
+    def _closed(self, reached: dict[tuple[int, str], int]) -> tuple[tuple[int, str, int], ...]:
         """Add the nodes behind skipped letters; drop those past their edits."""
-        todo = list(reached)
+        todo = [x for x in reached if not x[1]]
         while todo:
-            node = todo.pop()
-            for child in self.next[node].values():
-                edits = reached[node] + 1
-                if edits <= self.most[child] and edits < reached.get(child, 99):
-                    reached[child] = edits
-                    todo.append(child)
-        return tuple(sorted((n, e) for n, e in reached.items() if e <= self.most[n]))
-
-    def _value(self, state: tuple[tuple[int, int], ...], prefix: bool) -> float:
-        return max((t.weight * self.PER_EDIT**e for n, e in state for t, most in self.terms[n]
+            place = todo.pop()
+            edits = reached[place] + 1
+            if edits <= self.most[place[0]]:
+                for child in self.next[place[0]].values():
+                    if edits <= self.most[child] and edits < reached.get((child, ""), 99):
+                        reached[child, ""] = edits
+                        todo.append((child, ""))
+        return tuple(sorted((n, wanted, e) for (n, wanted), e in reached.items() if e <= self.most[n]))
+
+    def _value(self, state: tuple[tuple[int, str, int], ...], prefix: bool) -> float:
+        return max((t.weight * self.PER_EDIT**e for n, wanted, e in state if not wanted for t, most in self.terms[n]
                     if t.prefix == prefix and e <= most), default=0.0)
 
     def _step(self, state: int, letter: str) -> int:
-        reached: dict[int, int] = {}
-        for node, edits in self.sets[state]:
+        reached: dict[tuple[int, str], int] = {}
+
+        def reach(node: int, wanted: str, edits: int) -> None:
+            if edits <= self.most[node] and edits < reached.get((node, wanted), 99):
+                reached[node, wanted] = edits
+
+        for node, wanted, edits in self.sets[state]:
+            if wanted:  # the other letter of a swapped pair
+                if wanted == letter:
+                    reach(node, "", edits)
+                continue
             exact = self.next[node].get(letter)
             if exact is not None:
-                reached[exact] = min(edits, reached.get(exact, 99))
+                reach(exact, "", edits)
             if node and edits < self.most[node]:
-                for child in (node, *self.next[node].values()):  # letter added, letter replaced
-                    reached[child] = min(edits + 1, reached.get(child, 99))
+                reach(node, "", edits + 1)  # letter added
+                for other, child in self.next[node].items():
+                    reach(child, "", edits + 1)  # letter replaced
+                    if letter in self.next[child] and letter != other:
+                        reach(self.next[child][letter], other, edits + 1)
         after = self._closed(reached)
         if after not in self.states:
             self.states[after] = len(self.sets)
@@ -181,7 +196,7 @@ def learn_terms(rows: list[tuple[int, int, list[str]]]) -> tuple[list[Term], fro
     A term stands in several toxic texts and few others.  Copies of a text count
     once: they share the long word of the smallest hash.  A beginning is made as
     long as it can be without losing texts, and stands for all words that start
-    with it.
+    with it; whole words stay beside it, as they are also found misspelled.
     """
     texts: dict[tuple[bool, int], set[str]] = {}
     for _, label, found in rows:
@@ -201,7 +216,7 @@ def learn_terms(rows: list[tuple[int, int, list[str]]]) -> tuple[list[Term], fro
     longer = {(text[:-1], True) for text, prefix in good if toxic[text, prefix] >= 0.9 * toxic[text[:-1], True]}
     beginnings = {text for text, prefix in good - longer if prefix}
     inside = lambda text: any(text[:n] in beginnings for n in PREFIX if n < len(text))
-    terms = [Term(text, prefix, share[text, prefix]) for text, prefix in good - longer if not inside(text)]
+    terms = [Term(text, prefix, share[text, prefix]) for text, prefix in good - longer if not (prefix and inside(text))]
     terms = sorted(terms, key=lambda x: (-toxic[x.text, x.prefix], x))[:MAX_TERMS]
     lexicon, toxic_words = Lexicon(terms), Counter(word for found in toxic_texts for word in found)
     return terms, frozenset(x for x in words if toxic_words[x] < 3 * words[x] and lexicon.weight(x))

@@ -59,6 +59,16 @@ def test_misspelled_terms_are_found():
     assert lexicon.weight("worth") == lexicon.weight("veq") == lexicon.weight("") == 0
 
 
+def test_misspelled_members_of_a_word_family_are_found():
+    # Made-up words and texts.
+    toxic = [(i, 1, [f"vequ{end}", f"fill{i}"]) for i, end in enumerate(["ent", "ard", "ist"] * 5)]
+    terms, harmless = toxicity.learn_terms(toxic + [(100 + i, 0, ["table", f"plain{i}"]) for i in range(20)])
+    lexicon = toxicity.Lexicon(terms)
+    assert all(lexicon.weight(x) > 0 for x in ("vequent", "vequine", "vqeuent", "veqard", "vwquist"))
+    assert not harmless and not lexicon.weight("table")
+    assert toxicity.Lexicon([toxicity.Term("grumblew", True, 1.0)]).weight("grunblewort") > 0
+
+
 def test_toxicity_on_held_out_rows(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.01")
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
