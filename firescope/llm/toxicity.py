@@ -80,7 +80,7 @@ class Lexicon:
                 node = self.next[node][letter]
                 self.most[node] = max(self.most[node], edits)
             self.terms[node].append((term, edits))
-        start = ((0, "", 0),)  # the first letter of a misspelled term is right
+        start = self._closed({(0, ""): 0})
         self.states = {start: 0}
         self.sets = [start]
         self.moves: list[dict[str, int]] = [{}]
@@ -119,7 +119,7 @@ class Lexicon:
             exact = self.next[node].get(letter)
             if exact is not None:
                 reach(exact, "", edits)
-            if node and edits < self.most[node]:
+            if edits < self.most[node]:
                 reach(node, "", edits + 1)  # letter added
                 for other, child in self.next[node].items():
                     reach(child, "", edits + 1)  # letter replaced

@@ -59,6 +59,13 @@ def test_misspelled_terms_are_found():
     assert lexicon.weight("worth") == lexicon.weight("veq") == lexicon.weight("") == 0
 
 
+def test_terms_with_a_wrong_first_letter_are_found():
+    # Made-up disguises of a term.
+    scorer = toxicity.Scorer([toxicity.Term("stupid", False, 1.0)])
+    assert all(scorer.features(x)[0] > 0 for x in ("5tupid", "ztupid", "$tupid", "xstupid", "tsupid"))
+    assert scorer.features("cupid stand")[0] == 0
+
+
 def test_misspelled_members_of_a_word_family_are_found():
     # Made-up words and texts.
     toxic = [(i, 1, [f"vequ{end}", f"fill{i}"]) for i, end in enumerate(["ent", "ard", "ist"] * 5)]
