@@ -33,6 +33,8 @@ FIT_ROWS = 5_000
 LEAST_DOCS = 3
 LEAST_SHARE = 0.75
 PREFIX = range(3, 13)
+#: Copies of a text have so many smallest word hashes in common.
+ALIKE = 4
 MAX_TERMS = 20_000
 THRESHOLD = 0.7
 #: Words on each side of a hit that make up its context.
@@ -194,14 +196,17 @@ def learn_terms(rows: list[tuple[int, int, list[str]]]) -> tuple[list[Term], fro
     different words) of labelled texts.
 
     A term stands in several toxic texts and few others.  Copies of a text count
-    once: they share the long word of the smallest hash.  A beginning is made as
+    once: they share the long words of the smallest hashes, or all words if few are
+    long.  A beginning is made as
     long as it can be without losing texts, and stands for all words that start
     with it; whole words stay beside it, as they are also found misspelled.
     """
-    texts: dict[tuple[bool, int], set[str]] = {}
+    texts: dict[tuple[bool, tuple[int, ...]], set[str]] = {}
     for _, label, found in rows:
         clean = {STRIP.sub("", x).lower() for x in found}
-        copy = min((zlib.crc32(x.encode()) for x in clean if len(x) > 7), default=len(texts))
+        long = [x for x in clean if len(x) > 7]
+        hashes = sorted(zlib.crc32(x.encode()) for x in (long if len(long) >= ALIKE else clean))
+        copy = tuple(hashes[:ALIKE] if len(long) >= ALIKE else hashes)
         texts.setdefault((label == 1, copy), set()).update(clean)
     toxic_texts = [found for (label, _), found in texts.items() if label]
     clean_texts = [found for (label, _), found in texts.items() if not label]

@@ -66,6 +66,15 @@ def test_terms_with_a_wrong_first_letter_are_found():
     assert scorer.features("cupid stand")[0] == 0
 
 
+def test_texts_with_a_common_word_are_no_copies():
+    # Made-up texts: different ones that share a long word, and exact copies.
+    words = lambda i: [f"different{i}{x}" for x in "abcdef"] + ["stupid"]
+    common = min((f"common{i}words" for i in range(3000)), key=lambda x: zlib.crc32(x.encode()))
+    terms, _ = toxicity.learn_terms([(i, 1, [common, *words(i)]) for i in range(5)])
+    assert "stupid".startswith(tuple(x.text for x in terms))
+    assert not toxicity.learn_terms([(i, 1, [common, *words(0)]) for i in range(5)])[0]
+
+
 def test_misspelled_members_of_a_word_family_are_found():
     # Made-up words and texts.
     toxic = [(i, 1, [f"vequ{end}", f"fill{i}"]) for i, end in enumerate(["ent", "ard", "ist"] * 5)]
