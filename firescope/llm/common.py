@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firescope.session import shared_root
 
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -27,6 +30,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path in shared storage, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+
+
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
