@@ -32,7 +32,7 @@ LEAST = 30
 #: Percent of a phrase's occurrences inside one longer phrase that make it a mere part of that.
 PART_SHARE = 80
 #: Bytes of text that a task counts at once; a longer text is counted whole.
-CHUNK = 16 << 20
+CHUNK = 4 << 20
 #: Bytes of text for each part, and the powers of two between which their number lies.
 PART_BYTES, PART_BITS = 16 << 20, (5, 16)
 #: The bit table has between 2^20 and 2^29 bits (64 MB).
