@@ -183,8 +183,15 @@ def compass_label(bearing: Column) -> Column:
     return F.element_at(F.array(*[F.lit(p) for p in COMPASS_POINTS]), idx + 1)
 
 
+def point_to_geojson(lon: Column, lat: Column) -> Column:
+    """A GeoJSON Point as text; null if a coordinate is."""
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.to_json(F.struct(
+        F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates"))))
+
+
 def point_from_geojson(col: Column) -> Column:
-    """struct<x,y> from a GeoJSON position text '[longitude, latitude]'
-    (or a Point geometry's coordinates); null when it does not parse."""
-    arr = F.from_json(col, "array<double>")
+    """struct<x,y> from the text of a GeoJSON Point, or of its position
+    '[longitude, latitude]' alone; null when it does not parse."""
+    point = F.from_json(col, "type string, coordinates array<double>")
+    arr = F.coalesce(F.when(point["type"] == "Point", point["coordinates"]), F.from_json(col, "array<double>"))
     return F.when(F.size(arr) >= 2, F.struct(F.get(arr, 0).alias("x"), F.get(arr, 1).alias("y")))

@@ -266,7 +266,8 @@ def simple_ols(df: DataFrame, y: str, x: str, const_name: str = "const",
     n = F.col("n").cast("double")
     b1 = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     b0 = F.col("my") - b1 * F.col("mx")
-    ssr = F.greatest(F.col("syy") - b1 * F.col("sxy"), F.lit(0.0))
+    # greatest() skips nulls, and without a slope there is no residual either.
+    ssr = F.when(b1.isNotNull(), F.greatest(F.col("syy") - b1 * F.col("sxy"), F.lit(0.0)))
     dof = F.col("n") - 2
     sigma2 = F.when(dof > 0, ssr / dof)
     se1 = F.sqrt(F.try_divide(sigma2, F.col("sxx")))

@@ -10,11 +10,16 @@ timestamp does not parse are set aside in a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from firescope.functions.dates import iso_calendar_date
+from firescope.sources.csv_files import read_csv
+from firescope.sources.tables import SCHEMAS
 
 # Export files from oldest to newest; earlier files win when copies disagree.
 SOURCE_ORDER = [
@@ -74,6 +79,7 @@ CLEAN_COLUMNS = [
 ]
 AUDIT_COLUMNS = CLEAN_COLUMNS[:-1]
 KEY = ["incident_nbr", "creation_date"]
+HISTORY_COLUMNS = [*KEY, "source_file", *AUDIT_COLUMNS[2:]]
 
 
 def replace_whole(col: Column, mapping: dict[str, str]) -> Column:
@@ -195,6 +201,26 @@ def repair_list(exports: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFram
         F.col("repair.source_file").alias("repair_file"), F.col("repair.line_no").alias("repair_line_no"))
 
 
+def read_exports(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """The export files at ``files`` (export name to location) as one table.
+    Older exports lack columns, which are null then."""
+    schema = SCHEMAS["incident_exports"]
+    own = StructType([f for f in schema if f.name != "source_file"])
+    parts = [read_csv(spark, path, own).withColumn("source_file", F.lit(name)) for name, path in files.items()]
+    return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+
+def write_history(exports: DataFrame, out_dir: str, order: list[str] = SOURCE_ORDER,
+                  mode: str = "errorifexists") -> DataFrame:
+    """Write the history of all calls, one row per incident number and day, under
+    ``out_dir`` and return it.  Values stay as the kept export has them.  Rows
+    whose timestamp does not parse go to a quarantine table beside it."""
+    spark, out = exports.sparkSession, out_dir.rstrip("/")
+    quarantine(exports).write.mode(mode).parquet(f"{out}/quarantine")
+    consolidate(exports, order).select(*HISTORY_COLUMNS).write.mode(mode).parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
 # ---------------------------------------------------------------------------
 # Runs over a folder of raw tables.
 

@@ -53,17 +53,14 @@ def clean_parcels_full(units: DataFrame, use_codes: DataFrame, as_of_year: int =
                        valid_years: tuple[int, int] = VALID_YEARS) -> DataFrame:
     """Clean parcels with the published columns plus the raw ``civique_fi``,
     ``uev_num`` and the original MTM8 polygon ``geometry_mtm8``."""
-    rows = units.distinct().na.drop(subset=["nom_rue", "civique_de", "civique_fi"])
+    rows = units.na.drop(subset=["nom_rue", "civique_de", "civique_fi"])
     rows = rows.withColumn("str_name", strip_brackets(F.col("nom_rue")))
-    key = ["civique_fi", "str_name", "municipali"]
-    payload = [c for c in rows.columns if c not in key]
-    # Ties on the id (the same id under one address) are broken by a content
-    # hash so the kept row does not depend on input order.
-    first = (rows.groupBy(*key)
-             .agg(F.min_by(F.struct(*payload), F.struct(_id_number(F.col("id_uev")).alias("n"),
-                                                       F.col("id_uev").alias("s"),
-                                                       F.xxhash64(*payload).alias("h"))).alias("r"))
-             .select(*key, *[F.col("r")[c].alias(c) for c in payload]))
+    # The smallest id as a number, others last; then the first row by all columns
+    # in table order.  Structs compare field by field, nulls first.
+    number = _id_number(F.col("id_uev"))
+    first = rows.groupBy("civique_fi", "str_name", "municipali").agg(
+        F.min(F.struct(number.isNull().alias("__other"), number.alias("__n"), *units.columns)).alias("r")
+    ).select("str_name", *[F.col("r")[c].alias(c) for c in units.columns])
     lo, hi = valid_years
     kept = first.where(F.col("annee_cons").between(lo, hi))
     uses = use_codes.groupBy("use_code").agg(
@@ -189,10 +186,8 @@ def category_profile(units: DataFrame, max_distinct: int = 50) -> DataFrame:
 
 
 def centroids(units: DataFrame) -> DataFrame:
-    # Repeated ids normally carry the same polygon; if not, the smallest
-    # polygon (array order) is taken so the result is deterministic.
-    one = with_centroid(units.groupBy("id_uev").agg(F.min("geometry").alias("geometry")),
-                        "geometry", "c", area_out="area_m2")
+    """Area and centroid of every different polygon of an id."""
+    one = with_centroid(units.select("id_uev", "geometry").distinct(), "geometry", "c", area_out="area_m2")
     return one.select("id_uev", "area_m2",
                       F.when(F.col("area_m2") > 0, F.col("c.x")).alias("centroid_x"),
                       F.when(F.col("area_m2") > 0, F.col("c.y")).alias("centroid_y"))
