@@ -184,8 +184,10 @@ def point_segment_distance(p, a, b) -> Column:
     return F.sqrt((p["x"] - qx) ** 2 + (p["y"] - qy) ** 2)
 
 
-def collect_geometry(df, keys: list[str], geom_col: str = "geometry", out: str = "geometry"):
-    """Gather each group's polygons (multipolygon column) into one
-    multipolygon, duplicates removed and parts in a stable order.  A group
-    holds one entry per shape, so its size is bounded by the layer's shapes."""
-    return df.groupBy(*keys).agg(F.flatten(F.array_sort(F.collect_set(F.col(geom_col)))).alias(out))
+def collect_geometry(df, keys: list[str], order: str, geom_col: str = "geometry", out: str = "geometry"):
+    """Gather the polygons of each group's rows (a multipolygon column) into one
+    multipolygon, in ascending ``order`` of the rows; repeated shapes stay.  A null
+    geometry adds nothing.  A group's size is bounded by the layer's shapes."""
+    rows = F.array_sort(F.collect_list(F.struct(F.col(order).alias("order"), F.col(geom_col).alias("shape"))))
+    shapes = F.filter(F.transform(rows, lambda r: r["shape"]), lambda s: s.isNotNull())
+    return df.groupBy(*keys).agg(F.flatten(shapes).alias(out))

@@ -12,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firescope.session import durable
+
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of ``one_row`` (an aggregate without grouping
     keys, hence exactly one row) added to every row."""
     return df.crossJoin(F.broadcast(one_row))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df``, to be broadcast in a join if it has few rows; these are counted first.
+    Meant for tables of one short row for each group."""
+    df = durable(df)
+    return F.broadcast(df) if df.count() <= most_rows else df

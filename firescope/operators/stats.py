@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from firescope.functions.distributions import (chi2_upper_p, f_upper_p, t_two_sided_p,
                                                with_t_quantile)
-from firescope.operators.scalars import with_scalars
+from firescope.operators.quantiles import quantiles, value_counts
+from firescope.operators.scalars import broadcast_if_small, with_scalars
+from firescope.session import durable
 
 
 # ---------------------------------------------------------------- correlation
@@ -74,65 +76,44 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_n: bool = False) ->
 
 # ---------------------------------------------------------------- quantiles
 
-def quartiles(v: Column, accuracy: int | None = None) -> Column:
-    """[q1, median, q3] of a column.  Exact (linear interpolation between order
-    statistics) by default, which keeps the group's distinct values in the
-    aggregation buffer; with ``accuracy`` a quantile sketch is used instead,
-    bounded in memory, for groups with very many distinct values."""
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if accuracy is None:
-        return F.percentile(v, probs)
-    return F.percentile_approx(v.cast("double"), probs, accuracy).cast("array<double>")
-
-
-def box_summary(df: DataFrame, value: str, by: list[str], accuracy: int | None = None) -> DataFrame:
-    """Per group: n, q1, median, q3 (linear interpolation, or a sketch with
-    ``accuracy``), whiskers at the extreme values within 1.5 IQR of the
-    quartiles, and values beyond them."""
-    v = F.col(value)
-    vals = df.where(v.isNotNull())
-    q = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), quartiles(v, accuracy).alias("qs"))
-    q = q.select(*by, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                 F.col("qs")[2].alias("q3"))
-    q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-         .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    if by:
-        joined = vals.select(*by, v.alias("__v")).join(q.select(*by, "__lo", "__hi"), by)
-    else:
-        joined = with_scalars(vals.select(v.alias("__v")), q.select("__lo", "__hi"))
-    w = joined.groupBy(*by).agg(
-        F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("whisker_low"),
-        F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("whisker_high"))
-    out = q.join(w, by, "left") if by else with_scalars(q, w)
-    beyond = joined.join(w, by, "left") if by else with_scalars(joined, w)
-    n_out = beyond.groupBy(*by).agg(F.count_if((F.col("__v") < F.col("whisker_low"))
-                                               | (F.col("__v") > F.col("whisker_high"))).alias("n_outside"))
-    out = out.join(n_out, by, "left") if by else with_scalars(out, n_out)
-    return out.select(*by, "n", "q1", "median", "q3", F.col("whisker_low").cast("double"),
-                      F.col("whisker_high").cast("double"),
-                      F.coalesce("n_outside", F.lit(0)).cast("long").alias("n_outside"))
-
-
-def describe(df: DataFrame, measures: list[str], accuracy: int | None = None) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation, or a
-    sketch with ``accuracy``) and max of each measure's non-null values, one
-    row per measure."""
-    aggs = []
-    for m in measures:
-        c = F.col(m).cast("double")
-        aggs += [F.count(c).alias(f"{m}__count"), F.avg(c).alias(f"{m}__mean"),
-                 F.stddev_samp(c).alias(f"{m}__std"), F.min(c).alias(f"{m}__min"),
-                 quartiles(c, accuracy).alias(f"{m}__qs"),
-                 F.max(c).alias(f"{m}__max")]
-    stats = df.agg(*aggs)
-    rows = [F.struct(F.lit(m).alias("measure"),
-                     F.col(f"{m}__count").alias("count"), F.col(f"{m}__mean").alias("mean"),
-                     F.when(F.col(f"{m}__count") >= 2, F.col(f"{m}__std")).alias("std"),
-                     F.col(f"{m}__min").alias("min"),
-                     F.col(f"{m}__qs")[0].alias("p25"), F.col(f"{m}__qs")[1].alias("p50"),
-                     F.col(f"{m}__qs")[2].alias("p75"), F.col(f"{m}__max").alias("max"))
-            for m in measures]
-    return stats.select(F.inline(F.array(*rows)))
+QUARTERS = [0.25, 0.5, 0.75]
+
+
+def _with_group(counts: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    """``counts`` with the figures of its group, which has one row in ``groups``."""
+    return counts.join(broadcast_if_small(groups), by) if by else with_scalars(counts, groups)
+
+
+def box_summary(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Per group: n, q1, median, q3 (linear interpolation), whiskers at the extreme
+    values within 1.5 IQR of the quartiles, and the number of values beyond them.
+    Equal values are counted first, so rows are never shuffled by group alone."""
+    counts = durable(value_counts(df, by, value).withColumnRenamed(value, "__v"))
+    reach = 1.5 * (F.col("qs")[2] - F.col("qs")[0])
+    q = quantiles(counts, by, "__v", QUARTERS).select(
+        "*", (F.col("qs")[0] - reach).alias("__lo"), (F.col("qs")[2] + reach).alias("__hi"))
+    low, high = F.col("__v") >= F.col("__lo"), F.col("__v") <= F.col("__hi")
+    return _with_group(counts, q, by).groupBy(*by, "qs").agg(
+        F.sum("n").alias("n"), F.min(F.when(low, F.col("__v"))).cast("double").alias("whisker_low"),
+        F.max(F.when(high, F.col("__v"))).cast("double").alias("whisker_high"),
+        F.sum(F.when(low & high, 0).otherwise(F.col("n"))).alias("n_outside")
+    ).select(*by, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
+             "whisker_low", "whisker_high", "n_outside")
+
+
+def describe(df: DataFrame, measures: list[str]) -> DataFrame:
+    """count, mean, sample std, min, quartiles (linear interpolation) and max of each
+    measure's non-null values, one row per measure."""
+    values = df.select(*[F.col(m).cast("double").alias(m) for m in measures])
+    stats = values.agg(*[F.struct(
+        F.lit(m).alias("measure"), F.count(m).alias("count"), F.avg(m).alias("mean"),
+        F.when(F.count(m) >= 2, F.stddev_samp(m)).alias("std"), F.min(m).alias("min"), F.max(m).alias("max")
+    ).alias(m) for m in measures]).select(F.inline(F.array(*measures)))
+    q = quantiles(value_counts(values.unpivot([], measures, "measure", "value"), ["measure"], "value"),
+                  ["measure"], "value", QUARTERS)
+    return stats.join(q, "measure", "left").select(
+        "measure", "count", "mean", "std", "min", F.col("qs")[0].alias("p25"), F.col("qs")[1].alias("p50"),
+        F.col("qs")[2].alias("p75"), "max")
 
 
 # ---------------------------------------------------------------- histograms
@@ -141,11 +122,10 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
     """Equal-width bins between each group's min and max, empty bins listed,
     last bin closed.  A constant group gives one bin holding all values.
     Columns: by..., bin, bin_start, bin_end, n."""
-    v = F.col(value)
-    vals = df.where(v.isNotNull()).select(*by, v.cast("double").alias("__v"))
+    vals = durable(value_counts(df.select(*by, F.col(value).cast("double").alias("__v")), by, "__v"))
     rng = vals.groupBy(*by).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    keyed = vals.join(rng, by) if by else with_scalars(vals, rng)
+    keyed = _with_group(vals, rng, by)
     # Bin by division, then settle values that rounding put on the wrong side
     # of a computed edge lo + k * width.
     raw = F.floor((F.col("__v") - F.col("lo")) / width)
@@ -153,7 +133,7 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int = 30) -> DataF
            .when(F.col("__v") < F.col("lo") + raw * width, raw - 1).otherwise(raw))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
-    counts = keyed.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = keyed.groupBy(*by, b.alias("bin")).agg(F.sum("n").alias("n"))
     nb = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins))
     frame = rng.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(0), nb - 1)).alias("bin"))
     w = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(

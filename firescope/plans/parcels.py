@@ -171,20 +171,6 @@ def null_overlap(units: DataFrame) -> DataFrame:
                       F.coalesce("both_null", F.lit(0)).cast("long").alias("both_null"))
 
 
-def category_profile(units: DataFrame, max_distinct: int = 50) -> DataFrame:
-    """Value counts of text columns with fewer than ``max_distinct`` distinct
-    non-null values.  The per-column distinct counts (one row, schema sized)
-    decide which columns qualify."""
-    texts = [f.name for f in units.schema.fields if f.dataType.typeName() == "string"]
-    card = units.agg(*[F.count_distinct(c).alias(c) for c in texts]).first()
-    keep = [c for c in texts if card[c] < max_distinct]
-    if not keep:
-        return units.sparkSession.createDataFrame([], "column_name string, value string, n bigint")
-    stack = ", ".join(f"'{c}', `{c}`" for c in keep)
-    long = units.selectExpr(f"stack({len(keep)}, {stack}) as (column_name, value)").where("value is not null")
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-
-
 def centroids(units: DataFrame) -> DataFrame:
     """Area and centroid of every different polygon of an id."""
     one = with_centroid(units.select("id_uev", "geometry").distinct(), "geometry", "c", area_out="area_m2")
@@ -333,10 +319,6 @@ def run_parcel_null_overlap(spark, base_dir: str) -> DataFrame:
     return null_overlap(raw(spark, base_dir, "property_units"))
 
 
-def run_parcel_category_profile(spark, base_dir: str) -> DataFrame:
-    return category_profile(raw(spark, base_dir, "property_units"))
-
-
 def run_parcel_centroids(spark, base_dir: str) -> DataFrame:
     return centroids(raw(spark, base_dir, "property_units"))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firescope.operators.scalars import broadcast_if_small
+
 HEADER_PREFIX = "time,"
 # Daily measures as named in the header (each followed by its unit there).
 DAILY_MEASURES = [
@@ -24,15 +26,15 @@ def daily_weather(lines: DataFrame, measures: list[str] = DAILY_MEASURES) -> Dat
 
     The header of each file is its first line (lowest line number) starting
     with ``time,``; only later lines are data.  Empty fields are null.  The
-    per-file header table has one row per file; adaptive execution
-    broadcasts it when it is small."""
+    headers, one row for each file, are sent to the lines unless there are very
+    many files."""
     headers = (lines.where(F.col("line").startswith(HEADER_PREFIX))
                .groupBy("file_name")
                .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_no")))
     names = F.transform(F.split(F.col("header"), ","), lambda h: F.split(F.trim(h), " ")[0])
     positions = headers.select("file_name", "header_no",
                                *[F.array_position(names, F.lit(m)).alias(f"__pos_{m}") for m in measures])
-    data = lines.join(positions, "file_name").where(F.col("line_no") > F.col("header_no"))
+    data = lines.join(broadcast_if_small(positions), "file_name").where(F.col("line_no") > F.col("header_no"))
     fields = F.split(F.col("line"), ",", -1)
 
     def field(pos):

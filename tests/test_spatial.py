@@ -180,7 +180,7 @@ def test_point_from_geojson_and_collect_geometry(spark):
     got = [r.q for r in df.select(point_from_geojson(F.col("p")).alias("q")).collect()]
     assert (got[0].x, got[0].y) == (-73.5, 45.5) and got[1] is None
     layer = _shapes(spark).withColumn("grp", F.when(F.col("objectid") <= 2, 1).otherwise(2))
-    merged = {r.grp: r.geometry for r in collect_geometry(layer, ["grp"]).collect()}
+    merged = {r.grp: r.geometry for r in collect_geometry(layer, ["grp"], "objectid").collect()}
     assert len(merged[1]) == 2 and len(merged[2]) == 4
 
 
