@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from firescope.functions.dates import iso_calendar_date
 from firescope.sources.csv_files import read_csv
-from firescope.sources.tables import SCHEMAS
+from firescope.sources.tables import SCHEMAS, table_location
 
 # Export files from oldest to newest; earlier files win when copies disagree.
 SOURCE_ORDER = [
@@ -264,12 +264,15 @@ def run_incident_repair_list(spark, base_dir: str) -> DataFrame:
 def run_incident_stream_ingest(spark, base_dir: str) -> DataFrame:
     """Ingest the exports of ``base_dir`` as a file stream into the clean
     table (resuming from its checkpoint), then read the table."""
-    from firescope.session import table_path
+    from firescope.session import is_folder, table_path
     from firescope.streaming import incident_ingest
 
     root = table_path(spark, "incident_stream", base_dir)
-    # The table's own location, be it one file or a folder of part files.
-    query = incident_ingest.start(spark, f"{base_dir}/incident_exports.parquet", f"{root}/table", f"{root}/checkpoint")
+    # Streams read folders: that of the part files, or the one that holds the single file.
+    location = table_location(base_dir, "incident_exports")
+    folder, _, name = location.rpartition("/")
+    source = (location, "*.parquet") if is_folder(spark, location) else (folder, name)
+    query = incident_ingest.start(spark, source[0], f"{root}/table", f"{root}/checkpoint", source[1])
     query.awaitTermination()
     return incident_ingest.clean_table(spark, f"{root}/table")
 

@@ -63,16 +63,21 @@ def input_key(*paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any storage that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def folder_state(spark: SparkSession, folder: str) -> str:
-    """Names, sizes and times of the tables in ``folder``, files or folders of
-    part files, as a short key that changes with them."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Names, sizes and times of all files under ``folder``, as a short key that
+    changes with them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
     state = []
-    for entry in system.listStatus(path):
-        parts = system.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
-        state += sorted(f"{x.getPath()} {x.getLen()} {x.getModificationTime()}" for x in parts)
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:12]
 
 

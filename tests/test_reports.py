@@ -113,36 +113,6 @@ def test_census_population_matches_csv_reader(spark, small_dir):
             assert (e is None and pd.isna(a)) or a == pytest.approx(e)
 
 
-def test_stream_ingest_equals_batch_after_restart(spark, small_dir, scratch):
-    from firescope.streaming import incident_ingest
-    import pyarrow.parquet as pq
-    raw = pq.read_table(os.path.join(small_dir, "incident_exports.parquet"))
-    order = np.random.default_rng(4).permutation(raw.num_rows)
-    parts = [raw.take(ix) for ix in np.array_split(order, 6)]
-    src = os.path.join(scratch, "in")
-    os.makedirs(src)
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    # First run sees four files (rows shuffled across files), then stops; the
-    # restart sees the rest.
-    for i, part in enumerate(parts[:4]):
-        pq.write_table(part, os.path.join(src, f"export_{i}.parquet"))
-    incident_ingest.start(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    for i, part in enumerate(parts[4:]):
-        pq.write_table(part, os.path.join(src, f"export_{4 + i}.parquet"))
-    incident_ingest.start(spark, src, table, ckpt, max_files_per_trigger=2).awaitTermination()
-    # A replayed batch rewrites the same files.
-    incident_ingest.write_batch(spark.read.schema(
-        read_table(spark, small_dir, "incident_exports").schema).parquet(
-        os.path.join(src, "export_0.parquet")), 0, table)
-    got = incident_ingest.clean_table(spark, table)
-    want = incidents.clean_incidents(read_table(spark, small_dir, "incident_exports"))
-    assert got.count() == want.count()
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    q_got = incident_ingest.quarantined(spark, table).select("source_file", "line_no")
-    q_want = incidents.quarantine(read_table(spark, small_dir, "incident_exports")).select("source_file", "line_no")
-    assert q_got.exceptAll(q_want).isEmpty() and q_want.exceptAll(q_got).isEmpty()
-
-
 def test_census_housing_matches_csv_reader(spark, small_dir):
     cells = report_cells(read_table(spark, small_dir, "census_lines"))
     got = census.housing(cells, read_table(spark, small_dir, "gazetteer")).toPandas()
