@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firescope.operators.geometry import point_segment_distance
+from firescope.session import durable
 
-# Broadcast the tile index when it holds at most this many edge entries
-# (about 50 bytes each).
-BROADCAST_EDGE_LIMIT = 2_000_000
+# Broadcast the tile index when it holds at most this many entries: edges, and
+# polygons with their attributes in each tile (some 50 to 100 bytes each).
+BROADCAST_ENTRY_LIMIT = 2_000_000
 
 
 def _edges(polygons: DataFrame, pid: str, geom_col: str, multipart: bool) -> DataFrame:
@@ -114,11 +115,11 @@ def _contains(c: Column, px: Column, py: Column, tolerance: float, boundary: boo
     return in_box & inside & ~touches
 
 
-def index_edge_count(index: DataFrame) -> int:
-    """Number of edge entries in a tile index (a small aggregate)."""
-    row = index.select(F.aggregate(F.transform("cands", lambda c: F.aggregate(
+def index_entry_count(index: DataFrame) -> int:
+    """Number of edges and of polygons over all tiles of an index (a small aggregate)."""
+    row = index.select((F.size("cands") + F.aggregate(F.transform("cands", lambda c: F.aggregate(
         F.transform(c["rings"], lambda r: F.size(r["edges"])), F.lit(0), lambda a, b: a + b)),
-        F.lit(0), lambda a, b: a + b).alias("n")).agg(F.sum("n")).first()[0]
+        F.lit(0), lambda a, b: a + b)).alias("n")).agg(F.sum("n")).first()[0]
     return int(row or 0)
 
 
@@ -136,10 +137,10 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, x: str, y: str
     """
     if index is None:
         index = build_tile_index(polygons, attrs, tile, geom_col, multipart)
-    # The index is measured before deciding to broadcast it; keep it cached so
+    # The index is measured before deciding to broadcast it; it is stored, so that
     # the measurement and the join share one computation.
-    index = index.persist()
-    index_side = F.broadcast(index) if index_edge_count(index) <= BROADCAST_EDGE_LIMIT else index
+    index = durable(index)
+    index_side = F.broadcast(index) if index_entry_count(index) <= BROADCAST_ENTRY_LIMIT else index
     t = F.lit(float(tile))
     keyed = (points
              .withColumn("__tx", F.floor(F.col(x) / t))

@@ -125,6 +125,40 @@ def fires_per_year_by_month(clean: DataFrame) -> DataFrame:
             .withColumn("mean_per_year", F.col("n") / F.col("years")))
 
 
+def _choices() -> list[list[str]]:
+    """Every choice of report filters that are set."""
+    return [[c for c, taken in zip(("year", "month", "desc_group_english"), mask) if taken]
+            for mask in product((False, True), repeat=3)]
+
+
+def fire_map_slices(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """The marks of the fire map for every choice of year, month, category and
+    territory, each one member or null for all: one row for each place with a fire in
+    the slice, if all of them took at least one unit.
+
+    An attribute is the value that all fires of the mark share, or '*'.  A fire counts
+    once per territory number that contains it, and once under all.  Fires of one
+    place, month and category are summed up before the choices multiply them."""
+    shared = {"caserne": "caserne", "division": "division", "nom_ville": "nom_ville", "nom_arrond": "nom_arrond",
+              "desc_group_english": "shared_category"}
+    fields = ["incident_nbr", "creation_date", "latitude", "longitude", "nombre_unites", *shared]
+    inside = fact.where(F.col("no_cas_adm").isNotNull()).select("no_cas_adm", *fields).distinct()
+    fires = inside.unionByName(clean.select(F.lit(None).cast("int").alias("no_cas_adm"), *fields))
+    place = ["latitude", "longitude", "no_cas_adm"]
+    text = {c: F.col(c).cast("string") for c in shared}
+    summed = fires.groupBy(*place, F.year("creation_date").alias("year"), F.month("creation_date").alias("month"),
+                           "desc_group_english").agg(
+        F.count(F.lit(1)).alias("n"), F.min("nombre_unites").alias("min_units"), F.max("nombre_unites").alias("max_units"),
+        *[measure(text[c]).alias(f"{name}_{out}") for c, out in shared.items() for name, measure in (("least", F.min), ("most", F.max))])
+    marks = summed.groupingSets([[*place, *chosen] for chosen in _choices()], *place, "year", "month", "desc_group_english").agg(
+        F.sum("n").alias("n"), F.min("min_units").alias("min_units"), F.max("max_units").alias("max_units"),
+        *[F.when(F.min(f"least_{out}") == F.max(f"most_{out}"), F.min(f"least_{out}")).otherwise("*").alias(f"the_{out}")
+          for out in shared.values()])
+    return marks.where("min_units >= 1").select(
+        "year", "month", F.col("desc_group_english").alias("category"), F.col("no_cas_adm").alias("territory"),
+        "latitude", "longitude", "n", "min_units", "max_units", *[F.col(f"the_{out}").alias(out) for out in shared.values()])
+
+
 def fire_report_slices(clean: DataFrame, fact: DataFrame) -> DataFrame:
     """Fires, yearly mean and median units for every choice of year, month,
     category and territory, each one member or null for all: any filter of the
@@ -138,10 +172,8 @@ def fire_report_slices(clean: DataFrame, fact: DataFrame) -> DataFrame:
               .distinct().select("no_cas_adm", *when, *fields))
     fires = inside.unionByName(clean.select(F.lit(None).cast("int").alias("no_cas_adm"), *when, *fields))
     counted = fires.groupBy("no_cas_adm", "year", "month", *fields).agg(F.count(F.lit(1)).alias("fires"))
-    choices = [[c for c, taken in zip(("year", "month", "desc_group_english"), mask) if taken]
-               for mask in product((False, True), repeat=3)]
     slices = counted.groupingSets(
-        [["no_cas_adm", *chosen] for chosen in choices], "no_cas_adm", "year", "month", "desc_group_english"
+        [["no_cas_adm", *chosen] for chosen in _choices()], "no_cas_adm", "year", "month", "desc_group_english"
     ).agg(F.sum("fires").alias("n"), F.count_distinct(F.col("year") + 0).alias("years"),
           F.percentile("nombre_unites", F.lit(0.5), F.col("fires")).alias("median_units"))
     order = F.coalesce(F.array_position(F.array(*map(F.lit, CATEGORY_ORDER)), F.col("desc_group_english")), F.lit(0))
@@ -319,6 +351,10 @@ def run_incident_density_surface(spark, base_dir: str) -> DataFrame:
     return density_surface(_clean(spark, base_dir))
 
 
+def run_fire_map_slices(spark, base_dir: str) -> DataFrame:
+    return fire_map_slices(stored_clean_incidents(spark, base_dir), stored_fact(spark, base_dir))
+
+
 def run_fire_report_slices(spark, base_dir: str) -> DataFrame:
     return fire_report_slices(stored_clean_incidents(spark, base_dir), stored_fact(spark, base_dir))
 

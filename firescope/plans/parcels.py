@@ -290,9 +290,12 @@ def run_clean_parcels(spark, base_dir: str) -> DataFrame:
 
 
 def run_territory_buildings(spark, base_dir: str) -> DataFrame:
-    return stage(spark, "territory_buildings", base_dir, lambda: territory_buildings(
-        stored_full(spark, base_dir), raw(spark, base_dir, "station_territories"),
-        raw(spark, base_dir, "municipal_limits")))
+    """The profile of each territory, stored as a layer with its MTM8 geometry."""
+    territories = raw(spark, base_dir, "station_territories")
+    layer = stage(spark, "territory_buildings", base_dir, lambda: territory_buildings(
+        stored_full(spark, base_dir), territories, raw(spark, base_dir, "municipal_limits")
+    ).join(territories.select("objectid", "geometry"), "objectid"))
+    return layer.drop("geometry")
 
 
 def run_parcel_age_band_counts(spark, base_dir: str) -> DataFrame:
