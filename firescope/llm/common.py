@@ -40,6 +40,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def whole_components(vector: Column, scale: int) -> Column:
+    """Components floor(scale * x) as doubles; null for a vector that is null or holds
+    a null, NaN or infinite component."""
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    fine = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    # floor() gives a long, which cannot hold every double; beyond 2^53 all are whole.
+    return F.when(fine, F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, wherever the optimizer moves the
     expression; columns named in earlier selects would be copied into filters."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firescope.llm.common import store
+from firescope.llm.common import store, whole_components
 
 #: Anchors sent to all tasks at once.
 ROUND = 16_384
@@ -172,9 +172,5 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 def labelled_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, label, vector) with components floor(scale * x).  Rows with a null
     id or label, or a null, NaN or infinite component, are left out."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fine = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    # floor() gives a long, which cannot hold every double; beyond 2^53 all are whole.
-    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x))
-    return rows.where(fine & F.col("vec_id").isNotNull() & F.col("label").isNotNull()).select(
-        "vec_id", "label", whole.alias("vector"))
+    found = rows.select("vec_id", "label", whole_components(F.col("embedding"), scale).alias("vector"))
+    return found.where("vec_id is not null and label is not null and vector is not null")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firescope.llm.common import store, table
+from firescope.llm.common import store, table, whole_components
 
 BLOCK = 2048
 BUCKET = 256
@@ -141,10 +141,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 def whole_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with components floor(scale * x).  Vectors that are null
     or hold a null, NaN or infinite component are left out."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fine = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    whole = F.transform(scaled, lambda x: x - F.pmod(x, F.lit(1.0)))
-    return rows.where(fine & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("vector"))
+    found = rows.select("vec_id", whole_components(F.col("embedding"), scale).alias("vector"))
+    return found.where("vec_id is not null and vector is not null")
 
 
 def run_top_products(spark: SparkSession, folder: str) -> DataFrame:
