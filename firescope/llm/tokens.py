@@ -104,10 +104,8 @@ class WordEncoder:
             data = ids.tobytes()
             self.known.update(zip(units, [data[i:j] for i, j in zip([0, *cuts.tolist()], cuts.tolist())], strict=True))
         self.known.update((word, b"".join([self.known[x] for x in parts])) for word, parts in split.items())
-        self.known.update((word, np.array(self._ids(word.decode()), self.dtype).tobytes()) for word in whole)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
+        self.known.update((word, np.array(x.ids, self.dtype).tobytes()) for word, x in zip(whole, encoded))
 
 
 @lru_cache(1)
