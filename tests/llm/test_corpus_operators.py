@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from firescope.llm import (html_blocks, language_model, mixing, page_text, piece_tokens, pieces, quality, simhash, spelling,
+from firescope.llm import (bit_mixing, html_blocks, language_model, mixing, page_text, piece_tokens, pieces, quality, simhash,
                            tokens, toxicity, urls, vectors)
 from firescope.llm.common import new_folder
 
@@ -147,23 +147,49 @@ def test_word_order_changes_the_language_score(spark):
         assert told.score > -0.6 * 41  # two followers each: about 0.3 a word
 
 
-def test_spelling_contexts_are_counted_apart():
+def test_codes_share_one_whole():
+    # All codes of a length add up to one, whatever was counted and learned.
     rng = np.random.default_rng(5)
-    words = ["".join(x).encode() for x in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (200_000, 8))]
-    keys, counts = spelling.count_bits(*spelling.count_bytes(words))
-    table = spelling.BitCounts(keys, counts)
-    assert len(keys) > 5 << 20 and (table.find(keys) == counts.T).all()
-    assert not table.find(keys[::50] ^ np.uint64(1 << 40)).any()
-
-
-def test_spelling_weights_learn_from_all_words(spark):
-    rows = spark.range(25_000, numPartitions=1).selectExpr("cast(sha2(string(id), 256) as binary) word", "1L count")
-    words = [bytes(x.word[:9]) for x in rows.collect()]
-    model = language_model.fit_spelling(rows.selectExpr("substring(word, 1, 9) word", "count"))
-    whole = spelling.SpellingModel(model.counts)
-    for start in range(0, len(words), 10_000):  # as Arrow batches come
-        whole.learn(words[start:start + 10_000])
-    assert np.allclose(model.weights, whole.weights) and np.allclose(model.refined, whole.refined)
+    code, length = rng.integers(0, 64, 5000).astype(np.uint64) ** 2 >> np.uint64(6), np.full(5000, 6, np.uint64)
+    contexts = [np.zeros(5000, np.uint64), bit_mixing.spread(code >> np.uint64(3))]
+    counts = np.zeros(2 << 14, np.uint32)
+    for context in contexts:
+        bit_mixing.count_bits(counts, 14, code, length, context)
+    mixer = bit_mixing.Mixer(bit_mixing.paired(counts))
+    mixer.learn(code, length, contexts, 0)
+    mixer = bit_mixing.Mixer(mixer.pairs, *bit_mixing.merged([(mixer.weights, mixer.bend, mixer.came)]))
+    every, known = np.arange(64, dtype=np.uint64), np.full(64, contexts[1][0])
+    told = mixer.log2(every, np.full(64, 6, np.uint64), [np.zeros(64, np.uint64), known], np.zeros(64, bool), 0)
+    assert (2**told).sum() == pytest.approx(1, abs=1e-5)
+    assert (2 ** told[every >> np.uint64(3) == code[0] >> np.uint64(3)]).sum() > 0.9
+
+
+def test_counts_without_the_code_itself():
+    code, length = np.array([5, 5, 2], np.uint64), np.full(3, 3, np.uint64)
+    none = [np.zeros(3, np.uint64)] * 2
+    scores = []
+    for some in (3, 2):  # all codes, or all but the last
+        counts = np.zeros(2 << 12, np.uint32)
+        bit_mixing.count_bits(counts, 12, code[:some], length[:some], none[0][:some])
+        mixer = bit_mixing.Mixer(bit_mixing.paired(counts), *bit_mixing.merged([]))
+        scores.append(mixer.log2(code, length, none, np.array([False, False, some == 3]), 0)[2])
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_language_scores_of_copies_and_empty_tables(spark):
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 500, 60)) for _ in range(120)]
+    kinds = "key long, text string, held_out boolean"
+    rows = [(i, x, False) for i, x in enumerate(texts)] + [(200 + i, x, False) for i, x in enumerate(texts[60:])]
+    rows += [(500, texts[3], True), (501, " ".join(rng.permutation(texts[3].split())), True), (502, "x" * 50_000, True),
+             (503, None, True), (503, None, True)]
+    got = {r.key: r.score for r in language_model.scored(spark.createDataFrame(rows, kinds)).collect()}
+    assert got[500] > 0.5 * got[501] and got[502] < got[503] < 0 and len(got) == 184
+    # A text that was counted scores like one that was not.
+    assert np.mean([got[i] for i in range(60) if i != 3]) == pytest.approx(got[501], rel=0.15)
+    assert np.mean([got[i] for i in range(60, 120)]) == pytest.approx(got[500], rel=0.3)
+    assert language_model.scored(spark.createDataFrame([], kinds)).count() == 0
+    assert language_model.scored(spark.createDataFrame([(1, "new", True)], kinds)).first().n_known == 0
 
 
 def test_page_text(spark):
