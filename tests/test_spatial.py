@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firescope.functions.geo import MTM8, NUMPY, geodesic_metres
 from firescope.operators.density import core_flags, dbscan_labels, dbscan_noise
 from firescope.operators.geometry import multipolygon_area, polygon_centroid, ring_simple
-from firescope.operators.nearest import nearest_within
+from firescope.operators.nearest import _fine_side, nearest_within
 from firescope.operators.spatial_join import point_in_polygon_join
 from firescope.plans import territories
 from firescope.sources.tables import SCHEMAS, read_table
@@ -150,6 +150,21 @@ def test_nearest_matches_brute_force(spark):
             assert i not in got
 
 
+def test_nearest_among_crowded_candidates_keeps_few_rows(spark):
+    rng = np.random.default_rng(8)
+    t, c = (rng.uniform([45.40, -73.60], [45.43, -73.57], size=(n, 2)) for n in (400, 6000))
+    t[:20] += 0.3  # far from all candidates
+    targets = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(t)], "tid long, lat double, lon double")
+    cands = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(c)], "cid long, clat double, clon double")
+    placed = cands.select(F.col("clat").alias("__lat"), F.col("clon").alias("__lon"))
+    side = _fine_side(placed, 0.005)
+    assert placed.groupBy(*[F.floor(F.col(x) / side).alias(x) for x in placed.columns]).count().agg(F.avg("count")).first()[0] < 5
+    got = {r.tid: r.best for r in nearest_within(targets, cands, ["tid"], "lat", "lon", "clat", "clon", "cid", []).collect()}
+    for i, (a, b) in enumerate(t):
+        d = geodesic_metres(np.full(len(c), a), np.full(len(c), b), c[:, 0], c[:, 1], NUMPY)
+        assert got[i].cand_id == np.argmin(d) and got[i].distance_m == pytest.approx(d.min())
+
+
 def test_dbscan_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     pts = np.vstack([rng.normal([0, 0], 0.004, size=(80, 2)), rng.normal([0.05, 0.05], 0.002, size=(40, 2)),
