@@ -36,13 +36,19 @@ def _path_slots(path: tuple[str, ...]) -> np.ndarray:
     return np.unique([zlib.crc32(x.encode()) % PATH_SIZE for x in (*path, f"last {last}")])
 
 
+@lru_cache(200_000)
+def _word_slot(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_SIZE
+
+
 def inputs(page: list[Block]) -> np.ndarray:
     """One row of network inputs per block."""
     out = np.zeros((len(page), INPUTS), np.float32)
     for row, (text, path, linked) in zip(out, page):
         row[_path_slots(path)] = 1
-        for word in text[:200].split()[:8]:
-            row[PATH_SIZE + zlib.crc32(word.lower().encode()) % WORD_SIZE] += 0.1
+        words = list(map(_word_slot, text.lower().split()))
+        # All words count; in long blocks they share the weight of eight.
+        row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = np.bincount(words, minlength=WORD_SIZE) * (0.1 * min(1, 8 / len(words)))
         size = len(text)
         row[-5:] = linked, min(np.log1p(size) / 8, 2), text[-1] in ".!?", text.count(" ") / size, "|" in text
     return out

@@ -5,6 +5,7 @@ import time
 import pytest
 
 from firescope.llm.html_blocks import blocks
+from firescope.llm.page_text import inputs
 from firescope.llm.vectors import whole_vectors
 
 
@@ -38,3 +39,9 @@ def test_broken_pages_take_no_longer_than_others(html):
 def test_components_are_rounded_down(spark):
     rows = spark.createDataFrame([(1, [-1e-20, 0.5, -0.001]), (2, [1.0, None]), (3, None)], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in whole_vectors(rows).collect()] == [(1, [-1.0, 128.0, -1.0])]
+
+
+def test_late_words_of_a_block_count():
+    start = "<p>" + "the same opening words " * 20
+    one, other = (inputs(blocks(start + end)) for end in ("alpha beta gamma.", "delta omega kappa."))
+    assert (one[:, :-5] != other[:, :-5]).any()
