@@ -176,6 +176,18 @@ def test_counts_without_the_code_itself():
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_mixing_weights_learn_from_every_training_token():
+    size, words = 3 * language_model.PASS_TOKENS + 5, 10
+    packed = language_model._packed
+    block = language_model.Block({
+        "sizes": [size], "held_out": [False], "rare": [b""] * words, "tokens": packed(np.arange(size, dtype=np.int32) % words),
+        "counts": packed(np.full(words, size // words)), "classes": packed(np.full(words, 6, np.uint8)),
+        "hashes": packed(np.arange(words, dtype=np.int32) << 24)}, np.ones((16, 256), np.int64))
+    mixer = language_model.Mixer(np.zeros(1 << 16, np.uint16))
+    language_model.learn_block(mixer, block, np.zeros(size, bool))
+    assert mixer.came[0].sum() == size * (language_model.CLASS_BITS + language_model.CELL_BITS)
+
+
 def test_language_scores_of_copies_and_empty_tables(spark):
     rng = np.random.default_rng(7)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 500, 60)) for _ in range(120)]
