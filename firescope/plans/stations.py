@@ -14,6 +14,7 @@ from firescope.plans.crimes import points_in_cells, stored_grid
 from firescope.plans.incidents import stored_clean_incidents
 from firescope.plans.stages import raw, stage
 from firescope.operators.scalars import with_scalars
+from firescope.session import durable
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -138,8 +139,9 @@ def after_opening(in_cells_st: DataFrame, clean: DataFrame, cells: DataFrame) ->
     first_open = (in_cells_st.where(F.col("opening").isNotNull())
                   .groupBy("cell_id").agg(F.min("opening").alias("first_open")))
     fires = fires_in_cells(clean, cells, how="left")
-    flagged = fires.join(first_open, "cell_id", "left").withColumn(
-        "post", F.coalesce((F.col("creation_date") >= F.col("first_open")).cast("int"), F.lit(0)))
+    # Stored, as both the model and the means read it.
+    flagged = durable(fires.join(first_open, "cell_id", "left").select("nombre_unites", F.coalesce(
+        (F.col("creation_date") >= F.col("first_open")).cast("int"), F.lit(0)).alias("post")))
     model = simple_ols(flagged, "nombre_unites", "post", "const", "post").select(
         "term", "coef", "std_err", "t", "p")
     means = flagged.agg(F.count_if(F.col("post") == 0).alias("n0"), F.count_if(F.col("post") == 1).alias("n1"),
@@ -151,10 +153,14 @@ def after_opening(in_cells_st: DataFrame, clean: DataFrame, cells: DataFrame) ->
 # ---------------------------------------------------------------------------
 # Runs over a folder of raw tables.
 
-def _inputs(spark, base_dir):
+def _cells_and_stations(spark, base_dir):
     cells = stored_grid(spark, base_dir)
-    st = stage(spark, "stations_in_cells", base_dir,
-               lambda: stations_in_cells(raw(spark, base_dir, "fire_stations"), cells))
+    return cells, stage(spark, "stations_in_cells", base_dir,
+                        lambda: stations_in_cells(raw(spark, base_dir, "fire_stations"), cells))
+
+
+def _inputs(spark, base_dir):
+    cells, st = _cells_and_stations(spark, base_dir)
     fires = stage(spark, "fires_in_cells", base_dir,
                   lambda: fires_in_cells(stored_clean_incidents(spark, base_dir), cells))
     return cells, st, fires
@@ -184,5 +190,5 @@ def run_station_diff_in_diff(spark, base_dir: str) -> DataFrame:
 
 
 def run_severity_after_opening(spark, base_dir: str) -> DataFrame:
-    cells, st, _ = _inputs(spark, base_dir)
+    cells, st = _cells_and_stations(spark, base_dir)
     return after_opening(st, stored_clean_incidents(spark, base_dir), cells)

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from firescope.plans.stations import treatment_groups
+from firescope.plans.stations import run_severity_after_opening, treatment_groups
 
 
 def test_treatment_groups_follow_consecutive_opening_years(spark):
@@ -16,3 +16,8 @@ def test_treatment_groups_follow_consecutive_opening_years(spark):
     df = spark.createDataFrame(rows, "cell_id long, opening date")
     got = {r.cell_id: r.treated for r in treatment_groups(df).collect()}
     assert got == {1: 0, 2: 1, 3: 1, 4: 0}
+
+
+def test_fires_are_placed_once_for_the_severity_model(spark, small_dir):
+    plan = run_severity_after_opening(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "creation_date" not in plan  # model and means read the stored flags
