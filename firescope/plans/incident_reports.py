@@ -9,6 +9,8 @@ repeating the spatial join; filters on year prune partitions.
 from __future__ import annotations
 
 import math
+import uuid
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -22,11 +24,14 @@ from firescope.operators.stats import box_summary, contingency_test, describe, g
 from firescope.plans.incidents import CLEAN_COLUMNS, stored_clean_incidents
 from firescope.plans.risk import station_month_panel
 from firescope.plans.stages import raw, stage
+from firescope.session import store
 
 TERRITORY_ATTRS = ["objectid", "no_cas_adm", "nom_cas_ad"]
 TILE_METRES = 1000.0
 # Points closer than this to a territory edge (metres) count as on it.
 EDGE_TOLERANCE_M = 1e-4
+# Rows of places that one task of the fire map sums up.
+PLACES_IN_TASK = 100_000
 SEVERITY_BIN_WIDTH = 14.9
 # Fire categories in the order that reports list them.
 CATEGORY_ORDER = ["Other fires", "Building fire"]
@@ -150,10 +155,18 @@ def fire_map_slices(clean: DataFrame, fact: DataFrame) -> DataFrame:
                            "desc_group_english").agg(
         F.count(F.lit(1)).alias("n"), F.min("nombre_unites").alias("min_units"), F.max("nombre_unites").alias("max_units"),
         *[measure(text[c]).alias(f"{name}_{out}") for c, out in shared.items() for name, measure in (("least", F.min), ("most", F.max))])
-    marks = summed.groupingSets([[*place, *chosen] for chosen in _choices()], *place, "year", "month", "desc_group_english").agg(
-        F.sum("n").alias("n"), F.min("min_units").alias("min_units"), F.max("max_units").alias("max_units"),
-        *[F.when(F.min(f"least_{out}") == F.max(f"most_{out}"), F.min(f"least_{out}")).otherwise("*").alias(f"the_{out}")
-          for out in shared.values()])
+    # Dealt by place, which every choice keeps, into as many parts as the rows need: a task
+    # sorts one part for one choice, so its memory does not grow with the table.
+    summed = store(summed, summed.sparkSession, "fire_map_places", uuid.uuid4().hex)
+    summed = summed.repartition(max(8, summed.count() // PLACES_IN_TASK), *place)
+    when = ["year", "month", "desc_group_english"]
+    measures = [F.sum("n").alias("n"), F.min("min_units").alias("min_units"), F.max("max_units").alias("max_units"), *[
+        F.when(F.min(f"least_{out}") == F.max(f"most_{out}"), F.min(f"least_{out}")).otherwise("*").alias(f"the_{out}")
+        for out in shared.values()]]
+    marks = reduce(DataFrame.unionByName, [
+        summed.groupBy(*place, *chosen).agg(*measures).withColumns(
+            {c: F.lit(None).cast(summed.schema[c].dataType) for c in when if c not in chosen})
+        for chosen in _choices()])
     return marks.where("min_units >= 1").select(
         "year", "month", F.col("desc_group_english").alias("category"), F.col("no_cas_adm").alias("territory"),
         "latitude", "longitude", "n", "min_units", "max_units", *[F.col(f"the_{out}").alias(out) for out in shared.values()])

@@ -74,3 +74,9 @@ def test_repair_list_matches_pandas(spark, folder):
             whole = next(((r.source_file, r.line_no) for r in found if not lacks(r)), (None, None))
             want.add((*key, found[0].source_file, found[0].line_no, lacks(found[0]), *whole))
     assert {tuple(r) for r in got} == want
+
+
+def test_map_choices_are_summed_one_by_one(spark, small_dir):
+    from firescope.plans.incident_reports import run_fire_map_slices
+    plan = run_fire_map_slices(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # it would copy every row for each choice before they are summed up
