@@ -1,10 +1,12 @@
+import glob
 import os
 
 import pandas as pd
 import pytest
 
 from firescope.plans import incidents
-from firescope.sources.tables import read_table
+from firescope.session import folder_state, input_key, shared_root
+from firescope.sources.tables import SCHEMAS, read_table
 from tests.reference_impl import iso_day
 
 
@@ -54,7 +56,6 @@ def test_first_copy_with_null_vanishes(spark):
         (4, "interventions_courant.csv", 2, "2025-01-01T01:02:03", "Feu", "INCENDIE",
          7, "X", "B", 1, 45.5, -73.6, 2.0, None, None),
     ]
-    from firescope.sources.tables import SCHEMAS
     df = spark.createDataFrame(rows, SCHEMAS["incident_exports"])
     out = {r.incident_nbr: r for r in incidents.clean_incidents(df).collect()}
     assert set(out) == {3}
@@ -83,3 +84,14 @@ def test_group_counts_and_null_audit_match_pandas(spark, small_dir):
     assert {k: v[1] for k, v in got.items()} == want
     for k, (eng, _) in got.items():
         assert eng == incidents.ALL_GROUP_ENGLISH.get(k)
+
+
+def test_clean_incidents_store_no_table_of_all_calls(spark, tmp_path):
+    # A folder of its own: made-up rows, one fire and one other call.
+    rows = [(n, "interventions_courant.csv", n, "2012-01-01T01:02:03", "Appel", group, 7, "X", "B", 1, 45.5, -73.6, 2.0, None, None)
+            for n, group in enumerate(("INCENDIE", "SANS FEU"))]
+    spark.createDataFrame(rows, SCHEMAS["incident_exports"]).write.parquet(f"{tmp_path}/incident_exports.parquet")
+    assert [r.incident_nbr for r in incidents.run_clean_incidents(spark, str(tmp_path)).collect()] == [0]
+    key = input_key(str(tmp_path), folder_state(spark, str(tmp_path)))
+    stored = {path.split("/")[-2] for path in glob.glob(f"{shared_root(spark)}/tables/*/*/{key}")}
+    assert stored == {"clean_incidents", "incident_quarantine"}
