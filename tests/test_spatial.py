@@ -150,6 +150,15 @@ def test_nearest_matches_brute_force(spark):
             assert i not in got
 
 
+def test_nearest_search_stores_each_place_once(spark):
+    targets = spark.createDataFrame([(45.5, -73.6), (45.5, -73.6), (45.6, -73.7)], "lat double, lon double")
+    cands = spark.createDataFrame([(1, 45.501, -73.6), (2, 45.9, -73.7)], "cid long, clat double, clon double")
+    got = nearest_within(targets, cands, ["lat", "lon"], "lat", "lon", "clat", "clon", "cid", [])
+    assert got.columns == ["lat", "lon", "best"] and {(r.lat, r.best.cand_id) for r in got.collect()} == {(45.5, 1), (45.6, 1)}
+    for file in got.inputFiles():
+        assert set(spark.read.parquet(file).columns) == {"__lat", "__lon", "__on", "best"}
+
+
 def test_nearest_among_crowded_candidates_keeps_few_rows(spark):
     rng = np.random.default_rng(8)
     t, c = (rng.uniform([45.40, -73.60], [45.43, -73.57], size=(n, 2)) for n in (400, 6000))
