@@ -188,6 +188,23 @@ def test_mixing_weights_learn_from_every_training_token():
     assert mixer.came[0].sum() == size * (language_model.CLASS_BITS + language_model.CELL_BITS)
 
 
+def test_language_model_holds_tables_of_bounded_size(spark):
+    for different, total in ((10**4, 10**5), (10**7, 10**8), (10**9, 10**11)):
+        sizes = language_model.division(different, total)
+        assert sizes.slots <= language_model.PART_SLOTS and sizes.runs <= language_model.PART_RUNS
+        assert sizes.parts + sizes.slots >= different.bit_length() and sizes.parts + sizes.runs >= total.bit_length()
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{x}" for x in rng.zipf(1.5, 80) % 3000), i % 7 == 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "key long, text string, held_out boolean")
+    whole = {r.key: r for r in language_model.scored(docs).collect()}
+    dealt = {r.key: r for r in language_model.scored(docs, slots=12).collect()}  # four parts
+    assert len(dealt) == 300
+    for key, one in whole.items():
+        assert (one.n_tokens, one.n_known) == (dealt[key].n_tokens, dealt[key].n_known)
+        assert one.base_score == pytest.approx(dealt[key].base_score)
+    assert sum(r.score for r in dealt.values()) == pytest.approx(sum(r.score for r in whole.values()), rel=0.05)
+
+
 def test_language_scores_of_copies_and_empty_tables(spark):
     rng = np.random.default_rng(7)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 500, 60)) for _ in range(120)]
