@@ -74,6 +74,11 @@ def treatment_groups(in_cells_st: DataFrame) -> DataFrame:
     return rises.groupBy("cell_id").agg(F.bool_or("rise").cast("int").alias("treated"))
 
 
+def fires_of_groups(groups: DataFrame, clean: DataFrame, cells: DataFrame) -> DataFrame:
+    """Clean fires in the cells of ``treatment_groups``; fires elsewhere are not placed."""
+    return fires_in_cells(clean, cells.join(groups, "cell_id", "left_semi"))
+
+
 def opening_effect(groups: DataFrame, fires_cells: DataFrame) -> DataFrame:
     yearly = (fires_cells.join(groups, "cell_id")
               .groupBy("treated", F.year("creation_date").alias("year"))
@@ -185,8 +190,9 @@ def run_station_opening_effect(spark, base_dir: str) -> DataFrame:
 
 
 def run_station_diff_in_diff(spark, base_dir: str) -> DataFrame:
-    _, st, fires = _inputs(spark, base_dir)
-    return diff_in_diff(treatment_groups(st), fires, stored_clean_incidents(spark, base_dir))
+    cells, st = _cells_and_stations(spark, base_dir)
+    groups, clean = treatment_groups(st), stored_clean_incidents(spark, base_dir)
+    return diff_in_diff(groups, fires_of_groups(groups, clean, cells), clean)
 
 
 def run_severity_after_opening(spark, base_dir: str) -> DataFrame:
