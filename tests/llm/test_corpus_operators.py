@@ -1,10 +1,13 @@
 """Corpus operators against brute force and exact round trips on small made-up rows."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -205,6 +208,26 @@ def test_language_model_holds_tables_of_bounded_size(spark):
     assert sum(r.score for r in dealt.values()) == pytest.approx(sum(r.score for r in whole.values()), rel=0.05)
 
 
+def test_a_task_holds_one_block_at_a_time(scratch):
+    words, packed = 1 << 16, language_model._packed
+    row = {"words": [b"%d" % i for i in range(words)], "hashes": bytes(8 * words), "tokens": packed(np.arange(words, dtype=np.int32)),
+           "keys": [1], "held_out": [False], "sizes": [words], "bytes": [1], "part": 0}
+    counts = pa.table({"share": pa.array([0], pa.int32()), "length": [words], "counts": [packed(np.ones(words, np.int64))]})
+    kinds = pa.schema([*[f for f in language_model.BLOCK if f.name in row or f.name == "block"], ("part", pa.int32())])
+    for i in range(24):
+        os.makedirs(f"{scratch}/block={i}")
+        pq.write_table(counts, f"{scratch}/block={i}/counts.parquet")
+    peaks = []
+    for blocks in (2, 24):
+        batch = pa.RecordBatch.from_pylist([row | {"block": i} for i in range(blocks)], kinds)
+        tracemalloc.start()
+        for _, block in language_model.read_blocks(iter([batch]), f"file:{scratch}", np.ones((16, 256), np.int64), 0):
+            del block
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0], peaks
+
+
 def test_language_scores_of_copies_and_empty_tables(spark):
     rng = np.random.default_rng(7)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 500, 60)) for _ in range(120)]
