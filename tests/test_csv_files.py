@@ -1,6 +1,7 @@
 """CSV round trips; all rows are made up."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 
 from firescope.functions.geo import geodesic_miles, point_from_geojson
 from firescope.plans import hydrants, incidents
+from firescope.plans.stages import written_stage
 from firescope.sources.csv_files import read_csv, write_csv
 from firescope.sources.tables import SCHEMAS
 
@@ -78,6 +80,18 @@ def test_pair_file_reads_back(spark, scratch):
     assert [tuple(r) for r in rows] == [(7, None, 3.0, *pair[6:8], 9, None, *pair[10:12], miles)] * 2
 
 
+def test_pairs_are_stored_in_their_file_alone(spark, scratch, small_dir):
+    for name in ("incident_exports", "hydrant_records"):
+        shutil.copy(f"{small_dir}/{name}.parquet", scratch)
+    columns = ["incident_nbr", "caserne", "id_bi", "id_point"]
+    first = hydrants.run_hydrant_pair_file(spark, scratch).select(columns)
+    assert written_stage(spark, "nearest_hydrant", scratch) is None
+    rows = sorted(map(str, first.collect()))
+    stored = hydrants.run_nearest_hydrant(spark, scratch)
+    assert rows and rows == sorted(map(str, stored.select(columns).collect()))
+    assert rows == sorted(map(str, hydrants.run_hydrant_pair_file(spark, scratch).select(columns).collect()))
+
+
 def test_points_in_text(spark):
     given = {'{"type":"Point","coordinates":[1.5,2]}': (1.5, 2.0), "[3, 4.5]": (3.0, 4.5), "no": None,
              '{"type":"Polygon","coordinates":[[1,2]]}': None, '{"type":"Point","coordinates":[1]}': None}
